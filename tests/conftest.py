@@ -57,6 +57,8 @@ def duck_views(tables_dir: str):
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        return tuple(sorted(((k, _norm(x)) for k, x in v.asDict().items()), key=repr))
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
@@ -68,11 +70,9 @@ def _norm(v):
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, dict):
-        return tuple(sorted((_norm(k), _norm(x)) for k, x in v.items()))
+        return tuple(sorted(((_norm(k), _norm(x)) for k, x in v.items()), key=repr))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     return v
 
 

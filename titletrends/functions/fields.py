@@ -27,7 +27,7 @@ def parse_published_date(text: ColumnOrName) -> Column:
     head = F.substring(s, 1, 10)
     well_formed = head.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & (
         (F.length(s) == 10) | F.substring(s, 11, 1).isin("T", " "))
-    return F.when(well_formed, F.try_to_date(head, F.lit("yyyy-MM-dd")))
+    return F.when(well_formed, F.try_to_date(head, "yyyy-MM-dd"))
 
 
 def extract_doi(doi: ColumnOrName = "doi", identifiers: ColumnOrName = "identifiers") -> Column:
@@ -82,8 +82,8 @@ def query_range(query: ColumnOrName) -> tuple[Column, Column]:
     q = _col(query)
     start = F.regexp_extract(q, r"publishedDate\s*>=\s*([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
     end = F.regexp_extract(q, r"publishedDate\s*<=\s*([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
-    return (F.try_to_date(F.nullif(start, F.lit("")), F.lit("yyyy-MM-dd")),
-            F.try_to_date(F.nullif(end, F.lit("")), F.lit("yyyy-MM-dd")))
+    return (F.try_to_date(F.nullif(start, F.lit("")), "yyyy-MM-dd"),
+            F.try_to_date(F.nullif(end, F.lit("")), "yyyy-MM-dd"))
 
 
 def half_up_share(count: ColumnOrName, total: ColumnOrName) -> Column:
