@@ -29,7 +29,8 @@ def keyword_tokens(title: ColumnOrName) -> Column:
 
 def letter_runs(title: ColumnOrName) -> Column:
     """Maximal runs of Unicode letters in the lower-cased title."""
-    return F.regexp_extract_all(F.lower(_col(title)), F.lit(r"(\p{L}+)"), 1)
+    parts = F.split(F.lower(_col(title)), r"\P{L}+")
+    return F.filter(parts, lambda t: t != F.lit(""))
 
 
 def stop_mask(tokens: ColumnOrName, stop_words: Sequence[str]) -> Column:
@@ -57,19 +58,18 @@ def gram_structs(tokens: ColumnOrName, n: ColumnOrName) -> Column:
     return F.filter(grams, lambda g: g["gram"].isNotNull())
 
 
-def stop_hits(tokens: Column, words: Sequence[str]) -> Column:
-    """How many tokens (repeats counted) are in the given word list."""
-    if not words:
-        return F.lit(0)
-    listed = sorted(set(words))
-    return F.size(F.filter(tokens, lambda t: t.isin(*listed)))
+ASCII_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 
 
 def letter_counts(title: ColumnOrName) -> tuple[Column, Column]:
-    """Number of Unicode letters and of ASCII letters in the title."""
-    t = _col(title)
-    letters = F.length(F.regexp_replace(t, r"[^\p{L}]", ""))
-    ascii_letters = F.length(F.regexp_replace(t, "[^A-Za-z]", ""))
+    """Number of Unicode letters and of ASCII letters in the title.
+
+    One regular-expression pass keeps the letters; ``translate`` (a plain
+    character map) then deletes the ASCII ones to count them.
+    """
+    only_letters = F.regexp_replace(_col(title), r"\P{L}+", "")
+    letters = F.length(only_letters)
+    ascii_letters = letters - F.length(F.translate(only_letters, ASCII_LETTERS, ""))
     return letters, ascii_letters
 
 
@@ -86,12 +86,24 @@ def english_rule(title: ColumnOrName, lists: Mapping[str, Sequence[str]],
     A title passes when it has a letter, more than half of its letters are
     ASCII, and its English stop-word hits are at least those of every other
     language (ties go to English). Null and letter-free titles fail.
+
+    All languages are counted in a single pass over the title's letter runs
+    (one ``aggregate`` with a counter per language, each a hash-set lookup).
     """
     t = _col(title)
-    runs = letter_runs(t)
-    en_hits = stop_hits(runs, lists.get(english, ()))
-    others = [stop_hits(runs, ws) for lang, ws in sorted(lists.items()) if lang != english]
+    langs = sorted(set(lists) | {english})
+    field = {lang: f"c{i}" for i, lang in enumerate(langs)}
+    zero = F.struct(*[F.lit(0).alias(field[lang]) for lang in langs])
+
+    def add(acc: Column, token: Column) -> Column:
+        return F.struct(*[
+            (acc[field[lang]] + (F.when(token.isin(*sorted(set(lists[lang]))), 1).otherwise(0)
+                                 if lists.get(lang) else F.lit(0))).alias(field[lang])
+            for lang in langs])
+
+    counts = F.aggregate(letter_runs(t), zero, add)
     beats_all = F.lit(True)
-    for h in others:
-        beats_all = beats_all & (en_hits >= h)
+    for lang in langs:
+        if lang != english:
+            beats_all = beats_all & (counts[field[english]] >= counts[field[lang]])
     return F.coalesce(mostly_ascii(t) & beats_all, F.lit(False))

@@ -32,15 +32,17 @@ def arrival(landing_id: str, fetched_at: str, position: str, container: str) ->
 
 def core_records(hits: DataFrame, pages: DataFrame) -> DataFrame:
     """Every hit that has a page header, as a work record with its arrival order."""
-    header = pages.select("page_id", "landing_id", "fetched_at", "query")
-    joined = hits.join(header, "page_id", "inner")
     q_start, q_end = query_range("query")
+    # The searched range is parsed once per page, before pages meet their hits.
+    header = pages.select("page_id", "landing_id", "fetched_at", q_start.alias("range_start"),
+                          q_end.alias("range_end"))
+    joined = hits.join(header, "page_id", "inner")
     return joined.select(
         F.lit("core").alias("api_name"), decimal_key("id").alias("api_id"), "title",
         extract_doi().alias("doi"), parse_published_date("publishedDate").alias("published_date"),
         "publisher", author_names().alias("authors"), stored_journals().alias("journals"),
         "landing_id", arrival("landing_id", "fetched_at", "position", "page_id").alias("arrival"),
-        "language", q_start.alias("range_start"), q_end.alias("range_end"))
+        "language", "range_start", "range_end")
 
 
 def core_candidates(hits: DataFrame, pages: DataFrame,

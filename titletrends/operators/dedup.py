@@ -12,8 +12,8 @@ remaining one for both its key and its title is accepted, records clashing with
 those are removed, and the rest go to the next round. Each round is two
 aggregations and two anti-joins, all keyed so that no task holds a whole hot
 key: per-key and per-title minima are combined map-side, and winners are matched
-back on the unique arrival value. Lineage is cut by a reliable checkpoint per
-round.
+back on the unique arrival value. Lineage is cut by a table written to the shared
+folder per round.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from ..session import materialize
 
 KEY = ("api_name", "api_id")
 
@@ -49,8 +49,7 @@ def first_wins(records: DataFrame, key: Sequence[str] = KEY, title: str = "title
     collapse into one). Returns the accepted ``order, *key, title`` rows.
     """
     key = list(key)
-    shared_dir(records.sparkSession)
-    remaining = records.select(order, *key, title).checkpoint()
+    remaining = materialize(records.select(order, *key, title), "first-wins")
     rounds: list[DataFrame] = []
     while not remaining.isEmpty():
         by_key = remaining.groupBy(*key).agg(F.min(order).alias(order),
@@ -59,11 +58,12 @@ def first_wins(records: DataFrame, key: Sequence[str] = KEY, title: str = "title
             .agg(F.min(order).alias(order)).select(order)
         won = by_key.where(F.col(title).isNull()).unionByName(
             by_key.where(F.col(title).isNotNull()).join(by_title, order, "left_semi"))
-        won = won.checkpoint()
+        won = materialize(won, "first-wins-won")
         rounds.append(won)
-        remaining = remaining.join(won.select(*key), key, "left_anti") \
-            .join(won.where(F.col(title).isNotNull()).select(title), title, "left_anti") \
-            .checkpoint()
+        remaining = materialize(
+            remaining.join(won.select(*key), key, "left_anti")
+            .join(won.where(F.col(title).isNotNull()).select(title), title, "left_anti"),
+            "first-wins-rest")
     if not rounds:
         return remaining
     accepted = rounds[0]
@@ -74,8 +74,14 @@ def first_wins(records: DataFrame, key: Sequence[str] = KEY, title: str = "title
 
 def accept(candidates: DataFrame, stored: DataFrame | None, key: Sequence[str] = KEY,
            title: str = "title", order: str = "arrival") -> DataFrame:
-    """Full candidate rows accepted against the store and each other, in arrival order."""
+    """Full candidate rows accepted against the store and each other, in arrival order.
+
+    The candidates left after the store check are checkpointed once, so the
+    result depends only on materialised data: appending it to the store cannot
+    change it, and the candidates are derived a single time.
+    """
     fresh = candidates if stored is None else new_papers(candidates, stored, key, title)
+    fresh = materialize(fresh, "candidates")
     won = first_wins(fresh, key, title, order)
     return fresh.join(won.select(order), order, "left_semi").dropDuplicates([order])
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.fields import parse_published_date, query_range
-from ..session import shared_dir
+from ..session import materialize
 
 REASONS = ["bad_date", "bad_issn", "no_title", "null_language_code", "orphan_page",
            "outside_query", "repeated_row"]
@@ -52,11 +52,10 @@ def quarantine(hits: DataFrame, pages: DataFrame, quarantine_path: str) -> DataF
     """Append defective hits with their reasons to ``quarantine_path``; return clean hits.
 
     Clean hits are the landed rows, unchanged (copies included), whose
-    (page_id, position) has no defect. The defect list is checkpointed once so
+    (page_id, position) has no defect. The defect list is materialised once so
     the quarantine write and the clean rows agree.
     """
-    shared_dir(hits.sparkSession)
-    flagged = hit_defects(hits, pages).where(F.size("reasons") > 0).checkpoint()
+    flagged = materialize(hit_defects(hits, pages).where(F.size("reasons") > 0), "defects")
     flagged.write.mode("append").parquet(quarantine_path)
     return hits.join(flagged.select("page_id", "position"), ["page_id", "position"], "left_anti")
 

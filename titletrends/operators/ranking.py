@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from ..session import materialize
 
 
 def global_rank(df: DataFrame, order: str, rank_col: str = "rank") -> DataFrame:
@@ -21,11 +21,10 @@ def global_rank(df: DataFrame, order: str, rank_col: str = "rank") -> DataFrame:
     Rows with equal ``order`` share a rank, as SQL ``rank()`` does.
     """
     spark = df.sparkSession
-    shared_dir(spark)
     counts = df.groupBy(order).agg(F.count("*").alias("_n"))
     # Freeze the range partitioning so slice ids are stable under recomputation.
-    sliced = counts.repartitionByRange(order).withColumn("_slice", F.spark_partition_id()) \
-        .checkpoint()
+    sliced = materialize(
+        counts.repartitionByRange(order).withColumn("_slice", F.spark_partition_id()), "rank")
     totals = sliced.groupBy("_slice").agg(F.sum("_n").alias("_t")).collect()
     offsets, running = [], 0
     for row in sorted(totals, key=lambda r: r["_slice"]):

@@ -1,7 +1,7 @@
 """Loading landings into the store and refreshing the weeks they touch.
 
 ``load`` accepts candidates against the store and each other (first wins, in
-arrival order), materialises the accepted rows with a reliable checkpoint, and
+arrival order), computes them only from tables it materialised first, and
 appends them; re-loading the same landings therefore appends nothing.
 ``refresh`` recomputes the keyword rows of the weeks whose papers came from a
 given set of landings, read back from the store, so a retry after a crash
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..operators import dedup
 from ..operators import keywords as kw
-from ..session import fresh_dir, shared_dir
+from ..session import fresh_dir
 from ..sources import landing
 from ..sources.store import PAPER_COLUMNS, PaperStore, nest_children
 
@@ -49,8 +49,7 @@ def seeded_store(spark: SparkSession, tables_dir: str, with_keywords: bool = Fal
 
 def load(spark: SparkSession, store: PaperStore, candidates: DataFrame) -> DataFrame:
     """Accept candidates against the store, append them, and return what was accepted."""
-    shared_dir(spark)
-    accepted = dedup.accept(candidates, store.papers(spark)).checkpoint()
+    accepted = dedup.accept(candidates, store.papers(spark))
     store.append_papers(accepted)
     return accepted
 

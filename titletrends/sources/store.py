@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.fields import week_start
-from ..session import shared_dir
+from ..session import materialize
 
 PAPER_COLUMNS = schemas.PAPER.fieldNames()
 NESTED_COLUMNS = schemas.NESTED_PAPER.fieldNames()
@@ -85,8 +85,10 @@ class PaperStore:
         Callers pass a materialised DataFrame (checkpointed or written), so the
         append cannot re-derive its input from the table it is writing to.
         """
-        to_nested(accepted).write.mode("append").partitionBy("week_start_date") \
-            .parquet(self.papers_path)
+        # Range partitioning keeps each week in few tasks (so few files per week)
+        # while splitting a heavy week across several tasks by key.
+        to_nested(accepted).repartitionByRange("week_start_date", "api_name", "api_id") \
+            .write.mode("append").partitionBy("week_start_date").parquet(self.papers_path)
 
     # -- keywords -------------------------------------------------------------
     def keywords(self, spark: SparkSession) -> DataFrame:
@@ -101,15 +103,17 @@ class PaperStore:
         (week, word) rows and appends only new keys, as a constraint-checked
         insert would.
         """
-        rows = rows.select(*[F.col(c).cast(schemas.KEYWORD[c].dataType) for c in KEYWORD_COLUMNS])
+        # A week holds at most a few hundred rows per phrase length, so one task
+        # (and one file) per week is bounded.
+        rows = rows.select(*[F.col(c).cast(schemas.KEYWORD[c].dataType) for c in KEYWORD_COLUMNS]) \
+            .repartition("week_start_date")
         if mode == "replace":
             rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
                 .partitionBy("week_start_date").parquet(self.keywords_path)
         elif mode == "ignore":
             existing = self.keywords(spark).select("week_start_date", "word")
             fresh = rows.join(existing, ["week_start_date", "word"], "left_anti")
-            shared_dir(spark)
-            fresh = fresh.checkpoint()
+            fresh = materialize(fresh, "keyword-insert")
             fresh.write.mode("append").partitionBy("week_start_date").parquet(self.keywords_path)
         else:
             raise ValueError(f"unknown keyword write mode {mode!r}")
