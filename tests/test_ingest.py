@@ -157,3 +157,13 @@ def test_union_sources_rank(spark, sf001):
     for a in arxiv[:50]:
         earlier = [c for c in core if c.landing_id < a.landing_id]
         assert all(c.arrival_rank < a.arrival_rank for c in earlier[:50])
+
+
+def test_global_rank_matches_counting(spark):
+    from titletrends.operators.ranking import global_rank
+    # Arrival values made up for the test, with ties and many slices.
+    vals = [(i % 37, (i * 7) % 11) for i in range(400)] + [(3, 3)] * 5
+    df = spark.createDataFrame([((a, b),) for a, b in vals], "arrival struct<a:int,b:int>")
+    got = sorted((tuple(r.arrival), r.rank) for r in global_rank(df, "arrival").collect())
+    expected = sorted((v, 1 + sum(1 for w in vals if w < v)) for v in vals)
+    assert got == expected

@@ -235,3 +235,10 @@ def test_language_labeller_accuracy_and_invariance(spark, sf01):
     a = {(r.page_id, r.position): r.language for r in lm.predict(model, sample).collect()}
     b = {(r.page_id, r.position): r.language for r in lm.predict(model, varied).collect()}
     assert a == b
+
+
+def test_refresh_with_week_table_matches_week_list(spark, sf001, monkeypatch):
+    listed = spark_rows(store_jobs.incremental_refresh(spark, sf001))
+    monkeypatch.setattr(pipeline, "MAX_LISTED_WEEKS", 0)
+    tabled = spark_rows(store_jobs.incremental_refresh(spark, sf001))
+    assert_same_rows(tabled, listed)

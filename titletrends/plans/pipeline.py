@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 
 from ..operators import dedup
 from ..operators import keywords as kw
-from ..session import fresh_dir
+from ..session import fresh_dir, materialize
 from ..sources import landing
 from ..sources.store import PAPER_COLUMNS, PaperStore, nest_children
 
-# Weeks are listed as literals so the week-partitioned tables prune; a refresh
-# touching more distinct weeks than this is refused rather than planned badly.
-MAX_WEEKS_PER_REFRESH = 20_000
+# Up to this many touched weeks are listed as literals, so the week-partitioned
+# tables prune at planning time; beyond it the weeks stay a (materialised)
+# table and are applied with a semi-join instead.
+MAX_LISTED_WEEKS = 5_000
+
+Weeks = list | DataFrame
 
 
 def new_store(spark: SparkSession, name: str = "store") -> PaperStore:
@@ -55,36 +58,46 @@ def load(spark: SparkSession, store: PaperStore, candidates: DataFrame) -> DataF
 
 
 def weeks_of_landings(spark: SparkSession, store: PaperStore,
-                      landing_ids: Iterable[int] | DataFrame) -> list:
-    """Distinct weeks of stored papers that were accepted from the given landings."""
+                      landing_ids: Iterable[int] | DataFrame) -> Weeks:
+    """Distinct weeks of stored papers that were accepted from the given landings.
+
+    A short list comes back as Python dates (for partition pruning); a long one
+    as a materialised one-column table.
+    """
     papers = store.nested(spark).where(F.col("week_start_date").isNotNull())
     if isinstance(landing_ids, DataFrame):
         papers = papers.join(landing_ids.select("landing_id").distinct(), "landing_id", "left_semi")
     else:
         papers = papers.where(F.col("landing_id").isin(*sorted(set(landing_ids))))
-    weeks = papers.select("week_start_date").distinct().limit(MAX_WEEKS_PER_REFRESH + 1).collect()
-    if len(weeks) > MAX_WEEKS_PER_REFRESH:
-        raise ValueError(f"more than {MAX_WEEKS_PER_REFRESH} weeks in one refresh")
-    return sorted(r[0] for r in weeks)
+    weeks = papers.select("week_start_date").distinct()
+    listed = weeks.limit(MAX_LISTED_WEEKS + 1).collect()
+    if len(listed) <= MAX_LISTED_WEEKS:
+        return sorted(r[0] for r in listed)
+    return materialize(weeks, "weeks")
+
+
+def _in_weeks(df: DataFrame, weeks: Weeks) -> DataFrame:
+    if isinstance(weeks, DataFrame):
+        return df.join(weeks, "week_start_date", "left_semi")
+    # The filter names the partition column, so only the touched weeks are read.
+    return df.where(F.col("week_start_date").isin(*weeks)) if weeks else df.limit(0)
 
 
 def keywords_of_weeks(spark: SparkSession, store: PaperStore, stop: DataFrame,
-                      weeks: list, k: int = kw.TOP_K) -> DataFrame:
+                      weeks: Weeks, k: int = kw.TOP_K) -> DataFrame:
     """Keyword rows of the given weeks over every paper now in the store."""
-    nested = store.nested(spark)
-    # The filter names the partition column, so only the touched weeks are read.
-    nested = nested.where(F.col("week_start_date").isin(*weeks)) if weeks else nested.limit(0)
+    nested = _in_weeks(store.nested(spark), weeks)
     return kw.weekly_keywords(nested.select(*PAPER_COLUMNS), stop, k)
 
 
-def refresh(spark: SparkSession, store: PaperStore, stop: DataFrame, weeks: list,
+def refresh(spark: SparkSession, store: PaperStore, stop: DataFrame, weeks: Weeks,
             k: int = kw.TOP_K) -> DataFrame:
     """Recompute and replace the keyword rows of ``weeks``; returns the new rows."""
-    if not weeks:
+    if isinstance(weeks, list) and not weeks:
         return store.keywords(spark).limit(0)
     rows = keywords_of_weeks(spark, store, stop, weeks, k)
     store.write_keywords(spark, rows, "replace")
-    return store.keywords(spark).where(F.col("week_start_date").isin(*weeks))
+    return _in_weeks(store.keywords(spark), weeks)
 
 
 def incremental_refresh(spark: SparkSession, store: PaperStore, stop: DataFrame,

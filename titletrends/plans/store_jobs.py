@@ -182,6 +182,9 @@ def migrate_stored_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = pipeline.new_store(spark, "migrated")
     migrated = migrate(papers, authors, journals)
     store.append_papers(migrated.withColumn("landing_id", F.lit(None).cast("long")))
+    # Child rows that match no paper are not migrated; they are kept aside for review.
+    orphan_children(papers, authors, journals).write.mode("append") \
+        .parquet(f"{store.root.rstrip('/')}/orphan_children")
     return store.nested(spark).select(*PAPER_COLUMNS, "authors", "journals")
 
 

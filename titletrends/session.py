@@ -26,6 +26,19 @@ JOB_CONF = {
 }
 
 
+# Starting points for a large cluster (the job settings above still apply):
+# adaptive execution picks the real partition count from these targets, and a
+# skewed partition is split once it is several times the median.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "titletrends",
                   checkpoint_dir: str | None = None) -> SparkSession:
