@@ -53,7 +53,8 @@ REPORT_JOBS = ["titles_in_range", "papers_in_month", "drop_missing_names", "mont
                "alltime_keyword_totals", "top_keywords_alltime", "alltime_keyword_trend",
                "top_keywords_of_week", "weekly_keyword_trend", "word_frequencies",
                "minmax_buckets", "distinct_weeks", "latest_week", "distinct_years",
-               "table_row_counts", "load_tables", "previous_month", "preview_table"]
+               "table_row_counts", "load_tables", "previous_month", "preview_table",
+               "rising_keywords", "publisher_counts", "source_mix"]
 
 
 @pytest.mark.parametrize("name", REPORT_JOBS)

@@ -141,6 +141,43 @@ def word_frequencies(keywords: DataFrame, week: dt.date, n: int, limit: int = 30
         .select(F.lit(week).alias("week_start_date"), F.lit(n).cast("int").alias("n"), "frequencies")
 
 
+def rising_keywords(keywords: DataFrame, week: dt.date, n: int, limit: int = 20) -> DataFrame:
+    """One week's phrases ranked by the growth of their share over the week before.
+
+    A phrase absent from the previous week's stored rows counts as share 0.
+    """
+    cur = week_rows(keywords, week, n).select("word", "week_percentage")
+    prev = week_rows(keywords, week - dt.timedelta(days=7), n) \
+        .select("word", F.col("week_percentage").alias("previous_percentage"))
+    joined = cur.join(prev, "word", "left").withColumn(
+        "delta", F.col("week_percentage") - F.coalesce("previous_percentage", F.lit(0.0)))
+    return ranked_top(joined, [F.desc("delta"), F.asc("word")], limit,
+                      ["word", "week_percentage", "previous_percentage", "delta"])
+
+
+def normalized_publisher(col: str = "publisher") -> Column:
+    """Publisher name folded for grouping: trimmed, lower-cased; missing or NaN is null."""
+    name = F.lower(F.trim(F.col(col)))
+    return F.when(F.col(col).isNotNull() & (F.col(col) != F.lit("NaN")) & (name != F.lit("")), name)
+
+
+def publisher_counts(papers: DataFrame, year: int, month: int, limit: int = 20) -> DataFrame:
+    """Publishers with the most papers in a month, spelling variants folded together."""
+    first, after = month_range(year, month)
+    rows = papers.where((F.col("published_date") >= first) & (F.col("published_date") < after)) \
+        .select(normalized_publisher().alias("publisher")).where(F.col("publisher").isNotNull())
+    counts = rows.groupBy("publisher").agg(F.count("*").alias("count"))
+    return ranked_top(counts, [F.desc("count"), F.asc("publisher")], limit, ["publisher", "count"])
+
+
+def source_mix(papers: DataFrame) -> DataFrame:
+    """Dated papers per week and true source (ids with a non-digit are preprints)."""
+    source = F.when(F.col("api_id").rlike("[^0-9]"), F.lit("arxiv")).otherwise(F.lit("core"))
+    dated = papers.where(F.col("published_date").isNotNull())
+    return dated.groupBy(F.trunc("published_date", "week").alias("week_start_date"),
+                         source.alias("api_name")).agg(F.count("*").alias("n_papers"))
+
+
 def minmax_buckets(rows: DataFrame, measure: str = "count", label: str = "word",
                    buckets: int = 20) -> DataFrame:
     """Scale a measure to [0, 1] and to ``buckets`` colour buckets (0 when all equal)."""

@@ -152,6 +152,37 @@ SELECT * FROM (
 WHERE rank <= 5"""
 
 
+RISING_KEYWORDS_SQL = f"""
+WITH cur AS (SELECT word, week_percentage FROM stored_keywords
+             WHERE week_start_date = {_LATEST} AND n = 1),
+prev AS (SELECT word, week_percentage AS previous_percentage FROM stored_keywords
+         WHERE week_start_date = CAST({_LATEST} - INTERVAL 7 DAY AS DATE) AND n = 1),
+j AS (SELECT cur.word, cur.week_percentage, prev.previous_percentage,
+             cur.week_percentage - coalesce(prev.previous_percentage, 0.0) AS delta
+      FROM cur LEFT JOIN prev USING (word))
+SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY delta DESC, word ASC) AS INTEGER) AS rank,
+           word, week_percentage, previous_percentage, delta FROM j)
+WHERE rank <= 20"""
+
+PUBLISHER_COUNTS_SQL = """
+WITH p AS (SELECT lower(trim(publisher)) AS publisher FROM stored_papers
+           WHERE year(published_date) = 2023 AND month(published_date) = 8
+             AND publisher IS NOT NULL AND publisher <> 'NaN' AND trim(publisher) <> '')
+SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, publisher ASC) AS INTEGER) AS rank,
+           publisher, count(*) AS count
+    FROM p GROUP BY publisher)
+WHERE rank <= 20"""
+
+SOURCE_MIX_SQL = """
+SELECT CAST(date_trunc('week', published_date) AS DATE) AS week_start_date,
+       CASE WHEN regexp_matches(api_id, '[^0-9]') THEN 'arxiv' ELSE 'core' END AS api_name,
+       count(*) AS n_papers
+FROM stored_papers WHERE published_date IS NOT NULL
+GROUP BY 1, 2"""
+
+
 def _t(spark: SparkSession, tables_dir: str, short: str) -> DataFrame:
     return landing.read_table(spark, tables_dir, STORED[short])
 
@@ -314,3 +345,21 @@ def preview_table(spark: SparkSession, tables_dir: str, table: str = "stored_pap
                   nrows: int = 5) -> DataFrame:
     """The first rows of a stored table in the order of all its columns."""
     return rp.preview(landing.read_table(spark, tables_dir, table), nrows)
+
+
+def rising_keywords(spark: SparkSession, tables_dir: str, week: str | None = None,
+                    n: int = 1, limit: int = 20) -> DataFrame:
+    """Phrases whose share grew most from the week before (default: the latest week)."""
+    return rp.rising_keywords(_t(spark, tables_dir, "keyword"),
+                              _week_or_latest(spark, tables_dir, week), n, limit)
+
+
+def publisher_counts(spark: SparkSession, tables_dir: str, year: int = 2023, month: int = 8,
+                     limit: int = 20) -> DataFrame:
+    """Publishers with the most stored papers in one month, spelling variants folded."""
+    return rp.publisher_counts(_t(spark, tables_dir, "paper"), year, month, limit)
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored papers per week and true source."""
+    return rp.source_mix(_t(spark, tables_dir, "paper"))

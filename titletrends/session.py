@@ -67,7 +67,7 @@ def apply_job_conf(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide working folder, creating a local one only if none is set.
+    """The cluster-wide working folder, creating a local one only in local mode.
 
     Also makes it the SparkContext checkpoint folder, so ``df.checkpoint()``
     writes reliable checkpoints there.
@@ -81,6 +81,8 @@ def shared_dir(spark: SparkSession) -> str:
     if sc.getCheckpointDir() is not None:
         # Checkpoints go to <folder>/<uuid>; share the folder above them.
         return os.path.dirname(sc.getCheckpointDir().rstrip("/"))
+    if not sc.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_KEY} to a folder on shared storage")
     local = tempfile.mkdtemp(prefix="titletrends-")
     sc.setCheckpointDir(local)
     return local
