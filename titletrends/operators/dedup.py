@@ -42,14 +42,18 @@ def new_papers(candidates: DataFrame, stored: DataFrame, key: Sequence[str] = KE
 
 
 def first_wins(records: DataFrame, key: Sequence[str] = KEY, title: str = "title",
-               order: str = "arrival") -> DataFrame:
+               order: str = "arrival", materialized: bool = False) -> DataFrame:
     """Records accepted in arrival order when a key or exact title may appear once.
 
     ``order`` must be unique per record (exact copies may share it: they
     collapse into one). Returns the accepted ``order, *key, title`` rows.
+    Pass ``materialized=True`` when ``records`` is already a written table, to
+    skip copying it.
     """
     key = list(key)
-    remaining = materialize(records.select(order, *key, title), "first-wins")
+    remaining = records.select(order, *key, title)
+    if not materialized:
+        remaining = materialize(remaining, "first-wins")
     rounds: list[DataFrame] = []
     while not remaining.isEmpty():
         by_key = remaining.groupBy(*key).agg(F.min(order).alias(order),
@@ -82,7 +86,7 @@ def accept(candidates: DataFrame, stored: DataFrame | None, key: Sequence[str] =
     """
     fresh = candidates if stored is None else new_papers(candidates, stored, key, title)
     fresh = materialize(fresh, "candidates")
-    won = first_wins(fresh, key, title, order)
+    won = first_wins(fresh, key, title, order, materialized=True)
     return fresh.join(won.select(order), order, "left_semi").dropDuplicates([order])
 
 

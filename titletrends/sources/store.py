@@ -148,21 +148,26 @@ def nest_children(papers: DataFrame, authors: DataFrame, journals: DataFrame,
                   key=("api_name", "api_id")) -> DataFrame:
     """Nest flat author and journal rows under their papers.
 
-    Children are grouped per paper (bounded by one paper's author list), sorted
-    by code point with nulls last so the result is deterministic; a paper
-    without children gets empty arrays. Child rows without a paper are dropped.
+    Both child tables are unioned and grouped once per paper (a group is one
+    paper's children), then joined to the papers once. Children are sorted by
+    code point with nulls last so the result is deterministic; a paper without
+    children gets empty arrays. Child rows without a paper are dropped.
     """
     key = list(key)
-    a = authors.groupBy(*key).agg(
-        F.array_sort(F.transform(F.collect_list(F.struct(F.col("name").alias("n"))),
-                                 lambda s: s["n"])).alias("authors"))
-    j = journals.groupBy(*key).agg(
-        F.array_sort(F.collect_list(F.struct("issn", "name")), _issn_then_name).alias("journals"))
+    kids = authors.select(*key, F.lit(True).alias("_is_author"), F.col("name").alias("_author"),
+                          F.lit(None).cast("string").alias("issn"),
+                          F.lit(None).cast("string").alias("name")) \
+        .unionByName(journals.select(*key, F.lit(False).alias("_is_author"),
+                                     F.lit(None).cast("string").alias("_author"), "issn", "name"))
+    grouped = kids.groupBy(*key).agg(
+        F.collect_list(F.when(F.col("_is_author"), F.struct(F.col("_author").alias("n"))))
+        .alias("_a"),
+        F.collect_list(F.when(~F.col("_is_author"), F.struct("issn", "name"))).alias("_j"))
     empty_a = F.array().cast("array<string>")
     empty_j = F.array().cast(f"array<{schemas.STORED_JOURNAL.simpleString()}>")
-    nested = papers.join(a, key, "left").join(j, key, "left")
-    return nested.select(*PAPER_COLUMNS,
-                         F.coalesce("authors", empty_a).alias("authors"),
-                         F.coalesce("journals", empty_j).alias("journals"),
-                         F.lit(None).cast("long").alias("landing_id"))
-
+    nested = papers.join(grouped, key, "left")
+    return nested.select(
+        *PAPER_COLUMNS,
+        F.coalesce(F.array_sort(F.transform("_a", lambda s: s["n"])), empty_a).alias("authors"),
+        F.coalesce(F.array_sort("_j", _issn_then_name), empty_j).alias("journals"),
+        F.lit(None).cast("long").alias("landing_id"))
