@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.fields import (decimal_key, extract_arxiv_id, extract_doi, parse_published_date,
                                 query_range)
-from ..functions.text import english_rule
 from ..sources.landing import scan_arxiv_feed
-from .normalize import author_names, declared_english, stored_journals
+from .normalize import author_names, declared_english, filter_english_titles, stored_journals
 
 CANDIDATE_COLUMNS = ["api_name", "api_id", "title", "doi", "published_date", "publisher",
                      "authors", "journals", "landing_id", "arrival"]
@@ -46,17 +45,17 @@ def core_records(hits: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def core_candidates(hits: DataFrame, pages: DataFrame,
-                    lists: Mapping[str, Sequence[str]]) -> DataFrame:
+                    lists: Mapping[str, Sequence[str]] | DataFrame) -> DataFrame:
     """Aggregator hits that may enter the store.
 
     Cheap tests first: declared language absent or ``en``, publication date
-    inside the searched range of the page's query; then the English title rule.
+    inside the searched range of the page's query; then the English title rule
+    (``lists`` may be word lists or the stop-word table).
     """
     recs = core_records(hits, pages)
     kept = recs.where(declared_english()) \
-        .where(F.col("published_date").between(F.col("range_start"), F.col("range_end"))) \
-        .where(english_rule("title", lists))
-    return kept.select(*CANDIDATE_COLUMNS)
+        .where(F.col("published_date").between(F.col("range_start"), F.col("range_end")))
+    return filter_english_titles(kept, lists, key=["arrival"]).select(*CANDIDATE_COLUMNS)
 
 
 def arxiv_records(feeds: DataFrame) -> DataFrame:
@@ -74,12 +73,11 @@ def arxiv_records(feeds: DataFrame) -> DataFrame:
         F.try_to_date("end_date", "yyyy-MM-dd").alias("range_end"))
 
 
-def arxiv_candidates(feeds: DataFrame, lists: Mapping[str, Sequence[str]]) -> DataFrame:
+def arxiv_candidates(feeds: DataFrame, lists: Mapping[str, Sequence[str]] | DataFrame) -> DataFrame:
     """Preprint entries published in their feed's searched week with an English title."""
     recs = arxiv_records(feeds)
-    kept = recs.where(F.col("published_date").between(F.col("range_start"), F.col("range_end"))) \
-        .where(english_rule("title", lists))
-    return kept.select(*CANDIDATE_COLUMNS)
+    kept = recs.where(F.col("published_date").between(F.col("range_start"), F.col("range_end")))
+    return filter_english_titles(kept, lists, key=["arrival"]).select(*CANDIDATE_COLUMNS)
 
 
 def union_sources(*candidates: DataFrame) -> DataFrame:

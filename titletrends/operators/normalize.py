@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.fields import (decimal_key, extract_arxiv_id, extract_doi, extract_issn,
                                 parse_published_date)
-from ..functions.text import english_rule
+from ..functions.text import english_rule, letter_runs, mostly_ascii
+from ..sources.landing import WordListTooLarge, word_lists
 
 WORK_FIELDS = ["id", "title", "doi", "publishedDate", "publisher", "authors",
                "identifiers", "journals"]
@@ -57,12 +58,39 @@ def filter_declared_language(hits: DataFrame) -> DataFrame:
     return hits.where(declared_english())
 
 
-def filter_english_titles(df: DataFrame, lists: Mapping[str, Sequence[str]],
-                          title: str = "title") -> DataFrame:
-    """Keep rows whose title passes the fixed English letter and stop-word rule."""
+def filter_english_titles(df: DataFrame, lists: Mapping[str, Sequence[str]] | DataFrame,
+                          title: str = "title", key: Sequence[str] | None = None,
+                          english: str = "english") -> DataFrame:
+    """Keep rows whose title passes the fixed English letter and stop-word rule.
+
+    ``lists`` is either per-language word lists or the stop-word table. A table
+    small enough is inlined as hash sets; a larger one is matched with a join,
+    which needs ``key`` columns identifying a row (equal keys must be copies).
+    """
+    if isinstance(lists, DataFrame):
+        try:
+            lists = word_lists(lists)
+        except WordListTooLarge:
+            if not key:
+                raise
+            return _english_by_join(df, lists, title, list(key), english)
     return df.where(english_rule(title, lists))
 
 
+def _english_by_join(df: DataFrame, stop: DataFrame, title: str, key: list[str],
+                     english: str) -> DataFrame:
+    """The English rule with stop-word hits counted by a join instead of inline sets."""
+    tokens = df.select(*key, F.explode(letter_runs(title)).alias("_tok"))
+    pairs = stop.select("language", F.col("word").alias("_tok")).distinct()
+    per_lang = tokens.join(pairs, "_tok").groupBy(*key, "language").agg(F.count("*").alias("_c"))
+    per_row = per_lang.groupBy(*key).agg(
+        F.max(F.when(F.col("language") == english, F.col("_c"))).alias("_en"),
+        F.max(F.when(F.col("language") != english, F.col("_c"))).alias("_other"))
+    joined = df.join(per_row.dropDuplicates(key), key, "left")
+    ok = mostly_ascii(title) & (F.coalesce("_en", F.lit(0)) >= F.coalesce("_other", F.lit(0)))
+    return joined.where(ok).drop("_en", "_other")
+
+
 def with_published_date(df: DataFrame, source: str = "publishedDate") -> DataFrame:
     return df.withColumn("published_date", parse_published_date(source))
 

@@ -113,10 +113,6 @@ def _entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.scan_arxiv_feed(landing.arxiv_feeds(spark, tables_dir))
 
 
-def _lists(spark: SparkSession, tables_dir: str) -> dict[str, list[str]]:
-    return landing.word_lists(landing.stop_words(spark, tables_dir))
-
-
 def normalize_core(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct hit as a work record, authors as plain names."""
     return nz.normalize_core(_hits(spark, tables_dir))
@@ -135,7 +131,7 @@ def filter_declared_language(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filter_english_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hits whose title passes the fixed English rule."""
     hits = _hits(spark, tables_dir).select(*KEY, "id", "title")
-    return nz.filter_english_titles(hits, _lists(spark, tables_dir))
+    return nz.filter_english_titles(hits, landing.stop_words(spark, tables_dir), key=KEY)
 
 
 def filter_published_range(spark: SparkSession, tables_dir: str, start: str = "2023-11-06",

@@ -41,17 +41,15 @@ SELECT k.api_name, k.api_id,
 FROM kept k"""
 
 
-def _lists(spark: SparkSession, tables_dir: str) -> dict[str, list[str]]:
-    return landing.word_lists(landing.stop_words(spark, tables_dir))
-
-
 def core_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cand.core_candidates(landing.core_hits(spark, tables_dir),
-                                landing.core_pages(spark, tables_dir), _lists(spark, tables_dir))
+                                landing.core_pages(spark, tables_dir),
+                                landing.stop_words(spark, tables_dir))
 
 
 def arxiv_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cand.arxiv_candidates(landing.arxiv_feeds(spark, tables_dir), _lists(spark, tables_dir))
+    return cand.arxiv_candidates(landing.arxiv_feeds(spark, tables_dir),
+                                 landing.stop_words(spark, tables_dir))
 
 
 def _accepted_columns(df: DataFrame, with_journals: bool = True) -> DataFrame:
