@@ -242,3 +242,13 @@ def test_refresh_with_week_table_matches_week_list(spark, sf001, monkeypatch):
     monkeypatch.setattr(pipeline, "MAX_LISTED_WEEKS", 0)
     tabled = spark_rows(store_jobs.incremental_refresh(spark, sf001))
     assert_same_rows(tabled, listed)
+
+
+def test_create_and_reset_views(spark):
+    from titletrends.sources.store import create_tables, reset_tables
+    root = tempfile.mkdtemp(prefix="store-") + "/s"
+    create_tables(spark, root)
+    create_tables(spark, root)
+    assert spark.table("keyword").count() == 0 and spark.table("paper").count() == 0
+    reset_tables(spark)
+    assert not spark.catalog.tableExists("paper")

@@ -171,3 +171,15 @@ def nest_children(papers: DataFrame, authors: DataFrame, journals: DataFrame,
         F.coalesce(F.array_sort(F.transform("_a", lambda s: s["n"])), empty_a).alias("authors"),
         F.coalesce(F.array_sort("_j", _issn_then_name), empty_j).alias("journals"),
         F.lit(None).cast("long").alias("landing_id"))
+
+
+def create_tables(spark: SparkSession, root: str) -> PaperStore:
+    """Create the store's tables under ``root`` if absent and register the four views."""
+    store = PaperStore(root).create(spark)
+    store.register_views(spark)
+    return store
+
+
+def reset_tables(spark: SparkSession) -> None:
+    """Drop the four session views; the store's folders are left for their owner to remove."""
+    drop_views(spark)
