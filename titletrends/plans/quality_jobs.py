@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import language_model as lm
 from ..operators import quality
-from ..session import fresh_dir
+from ..session import fresh_dir, materialize
 from ..sources import landing
 from .record_jobs import _PUBLISHED_DATE
 
@@ -80,8 +80,8 @@ def detect_title_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     Rows whose id is divisible by 5 are held out of training so accuracy can
     be measured on them.
     """
-    hits = landing.distinct_hits(landing.core_hits(spark, tables_dir)).select(
-        "page_id", "position", "id", "title", F.col("language.code").alias("code"))
+    hits = materialize(landing.distinct_hits(landing.core_hits(spark, tables_dir)).select(
+        "page_id", "position", "id", "title", F.col("language.code").alias("code")), "titles")
     training = hits.where(F.col("code").isNotNull() & (F.col("id") % 5 != 0))
     model = lm.train(training)
     return lm.predict(model, hits).select("page_id", "position", "language")
