@@ -167,3 +167,52 @@ def test_global_rank_matches_counting(spark):
     got = sorted((tuple(r.arrival), r.rank) for r in global_rank(df, "arrival").collect())
     expected = sorted((v, 1 + sum(1 for w in vals if w < v)) for v in vals)
     assert got == expected
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_dedup_first_wins_matches_model(spark, which):
+    tables_dir = _tables(which)
+    hits = landing.core_hits(spark, tables_dir).collect()
+    pages = {p.page_id: p for p in landing.core_pages(spark, tables_dir).collect()}
+    rows = {}
+    for h in hits:
+        p = pages.get(h.page_id)
+        if p is not None:
+            rows[(p.landing_id, p.fetched_at, h.position, h.page_id)] = (h.id, h.title)
+    accepted = _first_wins_model([(o, k, t) for o, (k, t) in rows.items()])
+    expected = sorted((o[3], o[2]) for o in accepted)
+    got = sorted((r.page_id, r.position) for r in store_jobs.dedup_first_wins(spark, tables_dir).collect())
+    assert got == expected
+
+
+def _arxiv_model(spark, tables_dir):
+    import xml.etree.ElementTree as ET
+    ns = {"a": "http://www.w3.org/2005/Atom"}
+    lists = landing.word_lists(landing.stop_words(spark, tables_dir))
+    stored = landing.read_table(spark, tables_dir, "stored_papers").collect()
+    rows = []
+    for f in landing.arxiv_feeds(spark, tables_dir).collect():
+        try:
+            root = ET.fromstring(f.body)
+        except ET.ParseError:
+            continue
+        lo, hi = dt.date.fromisoformat(f.start_date), dt.date.fromisoformat(f.end_date)
+        for pos, e in enumerate(root.findall("a:entry", ns)):
+            eid = e.findtext("a:id", default=None, namespaces=ns)
+            title = e.findtext("a:title", default=None, namespaces=ns)
+            d = _date(e.findtext("a:published", default=None, namespaces=ns))
+            if eid is None or d is None or not (lo <= d <= hi) or not _english(title, lists):
+                continue
+            key = ("arxiv", eid.rsplit("/abs/", 1)[-1])
+            rows.append(((f.landing_id, f.fetched_at, pos, f.feed_id), key, title))
+    accepted = _first_wins_model(rows, {(s.api_name, s.api_id) for s in stored},
+                                 {s.title for s in stored if s.title is not None})
+    by_order = {r[0]: r for r in rows}
+    return sorted((by_order[o][1][1], by_order[o][2] or "") for o in accepted)
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_ingest_arxiv_matches_model(spark, which):
+    tables_dir = _tables(which)
+    got = sorted((r.api_id, r.title or "") for r in store_jobs.ingest_arxiv(spark, tables_dir).collect())
+    assert got == _arxiv_model(spark, tables_dir)
