@@ -58,6 +58,29 @@ def gram_structs(tokens: ColumnOrName, n: ColumnOrName) -> Column:
     return F.filter(grams, lambda g: g["gram"].isNotNull())
 
 
+def _joined_pair(left: Column, right: Column) -> Column:
+    return F.when(left.isNotNull() & right.isNotNull(), F.concat(left, F.lit(" "), right))
+
+
+def gram_arrays(tokens: ColumnOrName, orders: Sequence[int]) -> Column:
+    """For each n in ``orders``, ``struct(n, grams)`` with every run of n tokens joined.
+
+    Grams of length k are the grams of length k - 1 zipped with the tokens
+    shifted by k - 1, so each gram costs one concatenation; a run touching a
+    null (masked) token is null. Positions are not kept; use
+    :func:`gram_structs` when the start of each gram matters.
+    """
+    t = _col(tokens)
+    size = F.size(t)
+    by_order = {1: t}
+    for k in range(2, max(orders) + 1):
+        count = F.greatest(size - k + 1, F.lit(0))
+        by_order[k] = F.zip_with(F.slice(by_order[k - 1], 1, count), F.slice(t, k, count),
+                                 _joined_pair)
+    return F.array(*[F.struct(F.lit(n).alias("n"), by_order[n].alias("grams"))
+                     for n in sorted(set(orders))])
+
+
 ASCII_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.fields import half_up_share, week_start
-from ..functions.text import gram_structs, keyword_tokens, stop_mask
+from ..functions.text import gram_arrays, gram_structs, keyword_tokens, stop_mask
 from ..sources.landing import WordListTooLarge, all_words, stopword_union, word_lists
 
 ORDERS = (1, 2, 3)
@@ -47,23 +47,29 @@ def title_ngrams(df: DataFrame, n: int, title: str = "title",
 
 def phrase_grams(df: DataFrame, stop: DataFrame, orders: Sequence[int] = ORDERS,
                  title: str = "title", keep: Sequence[str] = (),
-                 key: Sequence[str] | None = None) -> DataFrame:
+                 key: Sequence[str] | None = None, with_start: bool = True) -> DataFrame:
     """Surviving phrases of every length in ``orders``, tagged by ``n``; titles read once.
 
     A phrase is dropped when any of its tokens is a stop word of any listed
     language; the test runs after phrases are formed, so words on both sides of
     a stop word never join up. Small stop lists are inlined as a hash set; an
     oversized list is matched with a join instead, which needs ``key`` columns
-    that identify a title row.
+    that identify a title row. ``with_start=False`` (enough for counting) skips
+    the phrase positions and builds phrases by zipping shifted token arrays.
     """
     try:
         words = all_words(word_lists(stop))
     except WordListTooLarge:
         if not key:
             raise
-        return _phrase_grams_by_join(df, stop, orders, title, keep, key)
+        grams = _phrase_grams_by_join(df, stop, orders, title, keep, key)
+        return grams if with_start else grams.drop("start")
     rows = df.where(F.col(title).isNotNull()).select(
         *keep, stop_mask(keyword_tokens(title), words).alias("_masked"))
+    if not with_start:
+        per_order = rows.select(*keep, F.inline(gram_arrays("_masked", orders)))
+        return per_order.select(*keep, "n", F.explode("grams").alias("gram")) \
+            .where(F.col("gram").isNotNull())
     by_order = rows.select(*keep, "_masked",
                            F.explode(F.array(*[F.lit(n) for n in orders])).alias("n"))
     return by_order.select(*keep, "n", F.inline(gram_structs("_masked", "n")))
@@ -146,7 +152,7 @@ def weekly_keywords(papers: DataFrame, stop: DataFrame, k: int = TOP_K,
     if start is not None:
         rows = rows.where(F.col("week_start_date") >= F.to_date(F.lit(start)))
     grams = phrase_grams(rows, stop, orders, keep=["week_start_date"],
-                         key=_key_if_present(papers))
+                         key=_key_if_present(papers), with_start=False)
     return keyword_rows(grams, k)
 
 
@@ -157,7 +163,7 @@ def keywords_for_range(papers: DataFrame, stop: DataFrame, start: str, end: str,
         F.col("published_date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
     rows = rows.withColumn("week_start_date", F.to_date(F.lit(start)))
     grams = phrase_grams(rows, stop, orders, keep=["week_start_date"],
-                         key=_key_if_present(papers))
+                         key=_key_if_present(papers), with_start=False)
     return keyword_rows(grams, k)
 
 

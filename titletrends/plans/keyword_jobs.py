@@ -190,7 +190,7 @@ def stopword_union(spark: SparkSession, tables_dir: str,
 def _stored_grams(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = kw.with_week(kw.titled_rows(_stored_papers(spark, tables_dir)))
     return kw.phrase_grams(rows, _stop(spark, tables_dir), keep=["week_start_date"],
-                           key=["api_name", "api_id"])
+                           key=["api_name", "api_id"], with_start=False)
 
 
 def ngram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
