@@ -252,3 +252,16 @@ def test_create_and_reset_views(spark):
     assert spark.table("keyword").count() == 0 and spark.table("paper").count() == 0
     reset_tables(spark)
     assert not spark.catalog.tableExists("paper")
+
+
+def test_retry_after_crash_between_writes_heals(spark, sf001):
+    stop = landing.stop_words(spark, sf001)
+    cands = store_jobs.core_candidates(spark, sf001)
+    ids = [r[0] for r in landing.core_pages(spark, sf001).select("landing_id").distinct().collect()]
+    clean_store = pipeline.seeded_store(spark, sf001, with_keywords=True)
+    clean = spark_rows(pipeline.incremental_refresh(spark, clean_store, stop, cands, ids))
+    crashed = pipeline.seeded_store(spark, sf001, with_keywords=True)
+    pipeline.load(spark, crashed, cands)  # papers written, keyword write never happened
+    healed = spark_rows(pipeline.incremental_refresh(spark, crashed, stop, cands, ids))
+    assert_same_rows(healed, clean)
+    assert_same_rows(spark_rows(crashed.keywords(spark)), spark_rows(clean_store.keywords(spark)))
