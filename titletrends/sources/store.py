@@ -85,9 +85,10 @@ class PaperStore:
         Callers pass a materialised DataFrame (checkpointed or written), so the
         append cannot re-derive its input from the table it is writing to.
         """
-        # Range partitioning keeps each week in few tasks (so few files per week)
-        # while splitting a heavy week across several tasks by key.
-        to_nested(accepted).repartitionByRange("week_start_date", "api_name", "api_id") \
+        # Rebalancing by week keeps each week in few tasks (so few files per week);
+        # adaptive execution merges small weeks and splits a heavy week across
+        # tasks, without the sampling pass a range partitioning would need.
+        to_nested(accepted).hint("rebalance", "week_start_date") \
             .write.mode("append").partitionBy("week_start_date").parquet(self.papers_path)
 
     # -- keywords -------------------------------------------------------------
