@@ -226,8 +226,3 @@ def delete_papers(spark: SparkSession, tables_dir: str, cutoff: str = "2023-04-0
     return kept.select(*key).join(n_a, key, "left").join(n_j, key, "left").select(
         *key, F.coalesce("n_authors", F.lit(0)).cast("long").alias("n_authors"),
         F.coalesce("n_journals", F.lit(0)).cast("long").alias("n_journals"))
-
-
-def landing_week(landing_id: str = "landing_id"):
-    """Monday of the week a landing run belongs to: epoch plus 7 days per run week."""
-    return F.date_add(F.lit(LANDING_EPOCH), (F.col(landing_id) / 10).cast("int") * 7)
