@@ -4,7 +4,10 @@
 Here the distinct order values (with their multiplicities) are range
 partitioned so each task holds one contiguous slice; per-slice totals (one
 row per shuffle partition, a bound fixed by configuration) give each slice its
-offset, and a running sum inside each slice gives the rest.
+offset, and a running sum inside each slice gives the rest. Folding equal
+values first means a value repeated by a third of the rows is still one row
+when slices are cut; the join back to the rows is the only place it is large,
+and adaptive skew handling splits it there.
 """
 
 from __future__ import annotations
