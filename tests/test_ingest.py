@@ -135,17 +135,18 @@ def test_replaying_a_batch_appends_nothing(spark, sf001):
     store = pipeline.seeded_store(spark, sf001)
     cands = store_jobs.core_candidates(spark, sf001)
     first = pipeline.load(spark, store, cands).count()
-    before = store.nested(spark).count()
+    before = store.rows(spark).count()
     again = pipeline.load(spark, store, cands).count()
-    assert first > 0 and again == 0 and store.nested(spark).count() == before
+    assert first > 0 and again == 0 and store.rows(spark).count() == before
 
 
 def test_papers_land_with_their_children(spark, sf001):
     store = pipeline.seeded_store(spark, sf001)
     accepted = pipeline.load(spark, store, store_jobs.core_candidates(spark, sf001))
     want = {(r.api_id, len(r.authors), len(r.journals)) for r in accepted.collect()}
-    nested = store.nested(spark).where("api_name = 'core' AND landing_id IS NOT NULL")
-    assert {(r.api_id, len(r.authors), len(r.journals)) for r in nested.collect()} == want
+    landed = store.paper_rows(spark).where("landing_id IS NOT NULL").select("api_name", "api_id")
+    counts = store.child_counts(spark).join(landed, ["api_name", "api_id"], "left_semi")
+    assert {(r.api_id, r.n_authors, r.n_journals) for r in counts.collect()} == want
 
 
 def test_union_sources_rank(spark, sf001):

@@ -163,9 +163,9 @@ def test_refresh_replay_changes_nothing(spark, sf001):
     cands = store_jobs.core_candidates(spark, sf001)
     ids = [r[0] for r in landing.core_pages(spark, sf001).select("landing_id").distinct().collect()]
     first = spark_rows(pipeline.incremental_refresh(spark, store, stop, cands, ids))
-    papers = store.nested(spark).count()
+    papers = store.rows(spark).count()
     second = spark_rows(pipeline.incremental_refresh(spark, store, stop, cands, ids))
-    assert store.nested(spark).count() == papers
+    assert store.rows(spark).count() == papers
     assert_same_rows(second, first)
 
 

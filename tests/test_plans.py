@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from conftest import assert_same_rows, spark_rows
@@ -35,11 +37,13 @@ def test_keyword_scan_reads_two_columns_and_pushes_filters(spark, sf001):
 
 def test_refresh_reads_only_touched_weeks(spark, sf001):
     store = pipeline.seeded_store(spark, sf001)
-    weeks = sorted(r[0] for r in store.nested(spark).select("week_start_date")
+    weeks = sorted(r[0] for r in store.paper_rows(spark).select("week_start_date")
                    .where("week_start_date IS NOT NULL").distinct().limit(2).collect())
     df = pipeline.keywords_of_weeks(spark, store, landing.stop_words(spark, sf001), weeks)
     plan = _plan(df)
-    assert "PartitionFilters: [week_start_date" in plan and " IN (" in plan
+    filters = re.findall(r"PartitionFilters: \[([^\]]*)\]", plan)
+    assert filters and all("week_start_date" in f and " IN (" in f and "kind" in f
+                           for f in filters)
 
 
 def test_repartitioning_changes_nothing(spark, sf001):

@@ -19,7 +19,7 @@ from ..operators import dedup
 from ..operators import keywords as kw
 from ..session import fresh_dir, materialize
 from ..sources import landing
-from ..sources.store import PAPER_COLUMNS, PaperStore, nest_children
+from ..sources.store import PAPER_COLUMNS, PaperStore
 
 # Up to this many touched weeks are listed as literals, so the week-partitioned
 # tables prune at planning time; beyond it the weeks stay a (materialised)
@@ -40,7 +40,7 @@ def import_stored_tables(spark: SparkSession, store: PaperStore, tables_dir: str
     papers = landing.read_table(spark, tables_dir, "stored_papers")
     authors = landing.read_table(spark, tables_dir, "stored_authors")
     journals = landing.read_table(spark, tables_dir, "stored_journals")
-    store.append_papers(nest_children(papers, authors, journals))
+    store.append_tables(papers, authors, journals)
     if with_keywords:
         store.write_keywords(spark, landing.read_table(spark, tables_dir, "stored_keywords"))
     return store
@@ -64,7 +64,7 @@ def weeks_of_landings(spark: SparkSession, store: PaperStore,
     A short list comes back as Python dates (for partition pruning); a long one
     as a materialised one-column table.
     """
-    papers = store.nested(spark).where(F.col("week_start_date").isNotNull())
+    papers = store.paper_rows(spark).where(F.col("week_start_date").isNotNull())
     if isinstance(landing_ids, DataFrame):
         papers = papers.join(landing_ids.select("landing_id").distinct(), "landing_id", "left_semi")
     else:
@@ -86,8 +86,8 @@ def _in_weeks(df: DataFrame, weeks: Weeks) -> DataFrame:
 def keywords_of_weeks(spark: SparkSession, store: PaperStore, stop: DataFrame,
                       weeks: Weeks, k: int = kw.TOP_K) -> DataFrame:
     """Keyword rows of the given weeks over every paper now in the store."""
-    nested = _in_weeks(store.nested(spark), weeks)
-    return kw.weekly_keywords(nested.select(*PAPER_COLUMNS), stop, k)
+    papers = _in_weeks(store.paper_rows(spark), weeks)
+    return kw.weekly_keywords(papers.select(*PAPER_COLUMNS), stop, k)
 
 
 def refresh(spark: SparkSession, store: PaperStore, stop: DataFrame, weeks: Weeks,

@@ -75,9 +75,8 @@ def write_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The store after loading the aggregator landings: papers with child counts."""
     store = pipeline.seeded_store(spark, tables_dir)
     pipeline.load(spark, store, core_candidates(spark, tables_dir))
-    return store.nested(spark).select(
-        "api_name", "api_id", "title", F.size("authors").cast("long").alias("n_authors"),
-        F.size("journals").cast("long").alias("n_journals"))
+    return store.child_counts(spark).select("api_name", "api_id", "title", "n_authors",
+                                            "n_journals")
 
 
 def attach_children(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,26 +177,48 @@ def migrate_stored_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     authors = landing.read_table(spark, tables_dir, "stored_authors")
     journals = landing.read_table(spark, tables_dir, "stored_journals")
     store = pipeline.new_store(spark, "migrated")
-    migrated = migrate(papers, authors, journals)
-    store.append_papers(migrated.withColumn("landing_id", F.lit(None).cast("long")))
+    store.append_tables(*migrated_tables(papers, authors, journals))
     # Child rows that match no paper are not migrated; they are kept aside for review.
     orphan_children(papers, authors, journals).write.mode("append") \
         .parquet(f"{store.root.rstrip('/')}/orphan_children")
-    return store.nested(spark).select(*PAPER_COLUMNS, "authors", "journals")
+    return migrate(papers, authors, journals).select(*PAPER_COLUMNS, "authors", "journals")
 
 
 def _nan_to_null(col: str):
     return F.when(F.col(col) != F.lit("NaN"), F.col(col))
 
 
+def _true_source():
+    return F.when(F.col("api_id").rlike("[^0-9]"), F.lit("arxiv")).otherwise(F.lit("core"))
+
+
+def migrated_tables(papers: DataFrame, authors: DataFrame,
+                    journals: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three flat tables cleaned: literal NaN to null, true source names.
+
+    Children are matched to their paper by the original key and take the
+    paper's new source name; child rows without a paper are dropped.
+    """
+    key = ["api_name", "api_id"]
+    names = papers.select(*key, _true_source().alias("_source"))
+    new_papers = papers.select(_true_source().alias("api_name"), "api_id",
+                               _nan_to_null("title").alias("title"), _nan_to_null("doi").alias("doi"),
+                               "published_date", _nan_to_null("publisher").alias("publisher"))
+    new_authors = authors.join(names, key, "inner").select(
+        F.col("_source").alias("api_name"), "api_id", _nan_to_null("name").alias("name"))
+    new_journals = journals.join(names, key, "inner").select(
+        F.col("_source").alias("api_name"), "api_id", _nan_to_null("issn").alias("issn"),
+        _nan_to_null("name").alias("name"))
+    return new_papers, new_authors, new_journals
+
+
 def migrate(papers: DataFrame, authors: DataFrame, journals: DataFrame) -> DataFrame:
     """Nest children under their papers (by the original key), cleaning literal NaN."""
     authors = authors.select("api_name", "api_id", _nan_to_null("name").alias("name"))
     journals = journals.select("api_name", "api_id", _nan_to_null("issn").alias("issn"),
                                _nan_to_null("name").alias("name"))
     nested = nest_children(papers, authors, journals)
-    true_source = F.when(F.col("api_id").rlike("[^0-9]"), F.lit("arxiv")).otherwise(F.lit("core"))
-    return nested.select(true_source.alias("api_name"), "api_id", _nan_to_null("title").alias("title"),
+    return nested.select(_true_source().alias("api_name"), "api_id", _nan_to_null("title").alias("title"),
                          _nan_to_null("doi").alias("doi"), "published_date",
                          _nan_to_null("publisher").alias("publisher"), "authors", "journals",
                          "landing_id")

@@ -1,11 +1,13 @@
-"""The paper store: nested papers and weekly keywords, both partitioned by week.
-
-Accepted papers are kept once, with their authors and journals nested in the
-same row, under ``<root>/papers``. A paper therefore cannot land without its
-children: one append job writes both, and the job commit makes it all or
-nothing. The flat ``paper``, ``author`` and ``journal`` tables are views over
-it. Weekly keyword rows live under ``<root>/keywords``; replacing a week
-rewrites only that week's partition.
+"""The paper store: papers with their authors and journals, and weekly keywords.
+
+Papers and their children are one table of typed rows under ``<root>/papers``
+(``kind`` is ``paper``, ``author`` or ``journal``), partitioned by the paper's
+week and by kind. An append writes a batch's papers and all their children in
+one job, and the job commit makes it all or nothing, so a paper never lands
+without its children; nothing is grouped per paper on the way, so a paper
+with a huge author list is still spread over many tasks. The flat ``paper``,
+``author`` and ``journal`` tables are views over it. Weekly keyword rows live
+under ``<root>/keywords``; replacing a week rewrites only that week's partition.
 """
 
 from __future__ import annotations
@@ -20,8 +22,9 @@ from ..functions.fields import week_start
 from ..session import materialize
 
 PAPER_COLUMNS = schemas.PAPER.fieldNames()
-NESTED_COLUMNS = schemas.NESTED_PAPER.fieldNames()
+ROW_COLUMNS = schemas.STORE_ROW.fieldNames()
 KEYWORD_COLUMNS = schemas.KEYWORD.fieldNames()
+KEY = ["api_name", "api_id"]
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -31,12 +34,25 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def to_nested(papers: DataFrame) -> DataFrame:
-    """Project accepted papers onto the store layout, adding the week column."""
-    return papers.select(
-        *[F.col(c).cast(schemas.NESTED_PAPER[c].dataType).alias(c)
-          for c in NESTED_COLUMNS if c != "week_start_date"],
-        week_start("published_date").alias("week_start_date"))
+def _rows(df: DataFrame, kind: str, **cols) -> DataFrame:
+    """Project onto the store-row layout; unspecified columns are typed nulls."""
+    out = []
+    for field in schemas.STORE_ROW.fields:
+        if field.name == "kind":
+            out.append(F.lit(kind).alias("kind"))
+        elif field.name in cols:
+            out.append(cols[field.name].cast(field.dataType).alias(field.name))
+        else:
+            out.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return df.select(*out)
+
+
+def paper_rows(papers: DataFrame) -> DataFrame:
+    cols = {c: F.col(c) for c in PAPER_COLUMNS}
+    if "landing_id" in papers.columns:
+        cols["landing_id"] = F.col("landing_id")
+    cols["week_start_date"] = week_start("published_date")
+    return _rows(papers, "paper", **cols)
 
 
 @dataclass(frozen=True)
@@ -56,40 +72,88 @@ class PaperStore:
     # -- creation -------------------------------------------------------------
     def create(self, spark: SparkSession) -> PaperStore:
         """Create both tables if absent (idempotent)."""
-        for path, schema, part in [(self.papers_path, schemas.NESTED_PAPER, "week_start_date"),
-                                   (self.keywords_path, schemas.KEYWORD, "week_start_date")]:
-            if not _exists(spark, path):
-                spark.createDataFrame([], schema).write.mode("append") \
-                    .partitionBy(part).parquet(path)
+        if not _exists(spark, self.papers_path):
+            spark.createDataFrame([], schemas.STORE_ROW).write.mode("append") \
+                .partitionBy("week_start_date", "kind").parquet(self.papers_path)
+        if not _exists(spark, self.keywords_path):
+            spark.createDataFrame([], schemas.KEYWORD).write.mode("append") \
+                .partitionBy("week_start_date").parquet(self.keywords_path)
         return self
 
     # -- papers ---------------------------------------------------------------
-    def nested(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(schemas.NESTED_PAPER).parquet(self.papers_path)
+    def rows(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(schemas.STORE_ROW).parquet(self.papers_path)
+
+    def paper_rows(self, spark: SparkSession) -> DataFrame:
+        """Paper rows with their landing run and week (a filter on kind prunes)."""
+        return self.rows(spark).where(F.col("kind") == "paper") \
+            .select(*PAPER_COLUMNS, "landing_id", "week_start_date")
 
     def papers(self, spark: SparkSession) -> DataFrame:
         """Flat paper table over the store."""
-        return self.nested(spark).select(*PAPER_COLUMNS)
+        return self.paper_rows(spark).select(*PAPER_COLUMNS)
 
     def authors(self, spark: SparkSession) -> DataFrame:
         """Flat author table: one row per author entry, nulls and repeats kept."""
-        return self.nested(spark).select("api_name", "api_id", F.explode("authors").alias("name"))
+        return self.rows(spark).where(F.col("kind") == "author").select(*KEY, "name")
 
     def journals(self, spark: SparkSession) -> DataFrame:
         """Flat journal table: one row per journal entry."""
-        return self.nested(spark).select("api_name", "api_id", F.inline("journals"))
+        return self.rows(spark).where(F.col("kind") == "journal").select(*KEY, "issn", "name")
+
+    def child_counts(self, spark: SparkSession) -> DataFrame:
+        """Every paper with its numbers of author and journal rows (repeats counted)."""
+        kids = self.rows(spark).where(F.col("kind") != "paper").groupBy(*KEY).agg(
+            F.sum(F.when(F.col("kind") == "author", 1).otherwise(0)).cast("long").alias("n_authors"),
+            F.sum(F.when(F.col("kind") == "journal", 1).otherwise(0)).cast("long").alias("n_journals"))
+        return self.papers(spark).join(kids, KEY, "left").select(
+            *PAPER_COLUMNS, F.coalesce("n_authors", F.lit(0)).alias("n_authors"),
+            F.coalesce("n_journals", F.lit(0)).alias("n_journals"))
+
+    def _append(self, rows: DataFrame) -> None:
+        # Rebalancing by week keeps each week in few tasks (so few files per week);
+        # adaptive execution merges small weeks and splits a heavy week across
+        # tasks, without the sampling pass a range partitioning would need.
+        rows.hint("rebalance", "week_start_date").write.mode("append") \
+            .partitionBy("week_start_date", "kind").parquet(self.papers_path)
 
     def append_papers(self, accepted: DataFrame) -> None:
-        """Append accepted papers, each with its nested children, in one write job.
+        """Append accepted papers, with their nested author and journal lists, in one job.
 
-        Callers pass a materialised DataFrame (checkpointed or written), so the
-        append cannot re-derive its input from the table it is writing to.
+        ``accepted`` carries the paper columns, ``landing_id`` and the lists
+        ``authors`` and ``journals`` (a landed record's own lists). Callers pass
+        rows computed from materialised data, so the append cannot re-derive
+        its input from the table it is writing to.
         """
-        # Rebalancing by week keeps each week in few tasks (so few files per week);
-        # adaptive execution merges small weeks and splits a heavy week across
-        # tasks, without the sampling pass a range partitioning would need.
-        to_nested(accepted).hint("rebalance", "week_start_date") \
-            .write.mode("append").partitionBy("week_start_date").parquet(self.papers_path)
+        week = week_start("published_date")
+        papers = paper_rows(accepted)
+        authors = accepted.select(*KEY, week.alias("_week"),
+                                  F.posexplode("authors").alias("_pos", "_name"))
+        authors = _rows(authors, "author", api_name=F.col("api_name"), api_id=F.col("api_id"),
+                        ordinal=F.col("_pos") + 1, name=F.col("_name"),
+                        week_start_date=F.col("_week"))
+        journals = accepted.select(*KEY, week.alias("_week"),
+                                   F.posexplode("journals").alias("_pos", "_j"))
+        journals = _rows(journals, "journal", api_name=F.col("api_name"), api_id=F.col("api_id"),
+                         ordinal=F.col("_pos") + 1, issn=F.col("_j.issn"), name=F.col("_j.name"),
+                         week_start_date=F.col("_week"))
+        self._append(papers.unionByName(authors).unionByName(journals))
+
+    def append_tables(self, papers: DataFrame, authors: DataFrame, journals: DataFrame) -> None:
+        """Append flat paper, author and journal tables (an earlier loader's) in one job.
+
+        Children take their paper's week through a join on the key; child rows
+        without a paper are left out.
+        """
+        weeks = papers.select(*KEY, week_start("published_date").alias("_week"))
+        a = authors.join(weeks, KEY, "inner")
+        j = journals.join(weeks, KEY, "inner")
+        rows = paper_rows(papers).unionByName(
+            _rows(a, "author", api_name=F.col("api_name"), api_id=F.col("api_id"),
+                  name=F.col("name"), week_start_date=F.col("_week"))).unionByName(
+            _rows(j, "journal", api_name=F.col("api_name"), api_id=F.col("api_id"),
+                  issn=F.col("issn"), name=F.col("name"), week_start_date=F.col("_week")))
+        self._append(rows)
 
     # -- keywords -------------------------------------------------------------
     def keywords(self, spark: SparkSession) -> DataFrame:
@@ -147,12 +211,12 @@ def _issn_then_name(left, right):
 
 def nest_children(papers: DataFrame, authors: DataFrame, journals: DataFrame,
                   key=("api_name", "api_id")) -> DataFrame:
-    """Nest flat author and journal rows under their papers.
+    """Papers with their author names and (issn, name) journals as sorted lists.
 
-    Both child tables are unioned and grouped once per paper (a group is one
-    paper's children), then joined to the papers once. Children are sorted by
-    code point with nulls last so the result is deterministic; a paper without
-    children gets empty arrays. Child rows without a paper are dropped.
+    For results that are nested by definition; a group is one paper's children.
+    Both child tables are unioned and grouped once, then joined to the papers
+    once. Lists are sorted by code point with nulls last; a paper without
+    children gets empty arrays; child rows without a paper are dropped.
     """
     key = list(key)
     kids = authors.select(*key, F.lit(True).alias("_is_author"), F.col("name").alias("_author"),

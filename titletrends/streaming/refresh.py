@@ -56,7 +56,7 @@ def run_refresh_stream(spark: SparkSession, store: PaperStore, stop: DataFrame,
 
 def refreshed_keywords(spark: SparkSession, store: PaperStore) -> DataFrame:
     """Keyword rows of every week that holds a paper accepted from a landing."""
-    weeks = store.nested(spark).where(F.col("landing_id").isNotNull()) \
+    weeks = store.paper_rows(spark).where(F.col("landing_id").isNotNull()) \
         .select("week_start_date").where(F.col("week_start_date").isNotNull()).distinct()
     # One row per calendar week, so the broadcast is bounded by the span of weeks.
     return store.keywords(spark).join(F.broadcast(weeks), "week_start_date", "left_semi")
