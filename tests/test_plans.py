@@ -42,8 +42,8 @@ def test_refresh_reads_only_touched_weeks(spark, sf001):
     df = pipeline.keywords_of_weeks(spark, store, landing.stop_words(spark, sf001), weeks)
     plan = _plan(df)
     filters = re.findall(r"PartitionFilters: \[([^\]]*)\]", plan)
-    assert filters and all("week_start_date" in f and " IN (" in f and "kind" in f
-                           for f in filters)
+    assert filters and all("week_start_date" in f and " IN (" in f for f in filters)
+    assert "EqualTo(kind,paper)" in plan
 
 
 def test_repartitioning_changes_nothing(spark, sf001):

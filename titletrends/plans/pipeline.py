@@ -52,7 +52,9 @@ def seeded_store(spark: SparkSession, tables_dir: str, with_keywords: bool = Fal
 
 def load(spark: SparkSession, store: PaperStore, candidates: DataFrame) -> DataFrame:
     """Accept candidates against the store, append them, and return what was accepted."""
-    accepted = dedup.accept(candidates, store.papers(spark))
+    # Written once: the append reads it for paper, author and journal rows,
+    # and callers read it again for their results.
+    accepted = materialize(dedup.accept(candidates, store.papers(spark)), "accepted")
     store.append_papers(accepted)
     return accepted
 

@@ -72,8 +72,8 @@ NESTED_PAPER = _struct(
 )
 
 # The paper store: one table of typed rows (kind = paper, author or journal),
-# partitioned by the paper's week and by kind, so a paper and its children are
-# written by the same append job without ever being grouped per paper.
+# partitioned by the paper's week, so a paper and its children are written by
+# the same append job without ever being grouped per paper.
 STORE_ROW = _struct(
     ("api_name", S), ("api_id", S), ("title", S), ("doi", S), ("published_date", D),
     ("publisher", S), ("landing_id", L), ("ordinal", I), ("issn", S), ("name", S),

@@ -2,7 +2,7 @@
 
 Papers and their children are one table of typed rows under ``<root>/papers``
 (``kind`` is ``paper``, ``author`` or ``journal``), partitioned by the paper's
-week and by kind. An append writes a batch's papers and all their children in
+week and sorted by kind inside each file. An append writes a batch's papers and all their children in
 one job, and the job commit makes it all or nothing, so a paper never lands
 without its children; nothing is grouped per paper on the way, so a paper
 with a huge author list is still spread over many tasks. The flat ``paper``,
@@ -74,7 +74,7 @@ class PaperStore:
         """Create both tables if absent (idempotent)."""
         if not _exists(spark, self.papers_path):
             spark.createDataFrame([], schemas.STORE_ROW).write.mode("append") \
-                .partitionBy("week_start_date", "kind").parquet(self.papers_path)
+                .partitionBy("week_start_date").parquet(self.papers_path)
         if not _exists(spark, self.keywords_path):
             spark.createDataFrame([], schemas.KEYWORD).write.mode("append") \
                 .partitionBy("week_start_date").parquet(self.keywords_path)
@@ -114,8 +114,10 @@ class PaperStore:
         # Rebalancing by week keeps each week in few tasks (so few files per week);
         # adaptive execution merges small weeks and splits a heavy week across
         # tasks, without the sampling pass a range partitioning would need.
-        rows.hint("rebalance", "week_start_date").write.mode("append") \
-            .partitionBy("week_start_date", "kind").parquet(self.papers_path)
+        # Sorting by kind inside each file lets row-group statistics skip the
+        # child rows when only papers are read.
+        rows.hint("rebalance", "week_start_date").sortWithinPartitions("week_start_date", "kind") \
+            .write.mode("append").partitionBy("week_start_date").parquet(self.papers_path)
 
     def append_papers(self, accepted: DataFrame) -> None:
         """Append accepted papers, with their nested author and journal lists, in one job.
@@ -142,18 +144,19 @@ class PaperStore:
     def append_tables(self, papers: DataFrame, authors: DataFrame, journals: DataFrame) -> None:
         """Append flat paper, author and journal tables (an earlier loader's) in one job.
 
-        Children take their paper's week through a join on the key; child rows
-        without a paper are left out.
+        Both child tables take their paper's week through one join on the key;
+        child rows without a paper are left out.
         """
-        weeks = papers.select(*KEY, week_start("published_date").alias("_week"))
-        a = authors.join(weeks, KEY, "inner")
-        j = journals.join(weeks, KEY, "inner")
-        rows = paper_rows(papers).unionByName(
-            _rows(a, "author", api_name=F.col("api_name"), api_id=F.col("api_id"),
-                  name=F.col("name"), week_start_date=F.col("_week"))).unionByName(
-            _rows(j, "journal", api_name=F.col("api_name"), api_id=F.col("api_id"),
-                  issn=F.col("issn"), name=F.col("name"), week_start_date=F.col("_week")))
-        self._append(rows)
+        weeks = papers.select(*KEY, week_start("published_date").alias("week_start_date"))
+        kids = authors.select(*KEY, F.lit("author").alias("_kind"),
+                              F.lit(None).cast("string").alias("issn"), "name") \
+            .unionByName(journals.select(*KEY, F.lit("journal").alias("_kind"), "issn", "name"))
+        placed = kids.join(weeks, KEY, "inner")
+        children = placed.select(*[
+            (F.col("_kind") if f.name == "kind" else
+             F.col(f.name) if f.name in placed.columns else F.lit(None))
+            .cast(f.dataType).alias(f.name) for f in schemas.STORE_ROW.fields])
+        self._append(paper_rows(papers).unionByName(children))
 
     # -- keywords -------------------------------------------------------------
     def keywords(self, spark: SparkSession) -> DataFrame:
