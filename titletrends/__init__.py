@@ -11,7 +11,7 @@ Layout:
     operators/  DataFrame -> DataFrame steps (normalise, filter, dedup, count).
     sources/    Readers and writers: landed tables, JSON/CSV/JDBC, the store.
     plans/      Named jobs that take (spark, tables_dir) and return a DataFrame.
-    streaming/  Structured Streaming drivers of the same jobs.
+    streaming/  Structured Streaming versions of the same jobs.
 """
 
 __version__ = "0.1.0"
