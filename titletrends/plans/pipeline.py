@@ -94,12 +94,16 @@ def keywords_of_weeks(spark: SparkSession, store: PaperStore, stop: DataFrame,
 
 def refresh(spark: SparkSession, store: PaperStore, stop: DataFrame, weeks: Weeks,
             k: int = kw.TOP_K) -> DataFrame:
-    """Recompute and replace the keyword rows of ``weeks``; returns the new rows."""
+    """Recompute and replace the keyword rows of ``weeks``; returns the new rows.
+
+    The new rows are materialised once and both written and returned, so the
+    result is exactly what was recomputed.
+    """
     if isinstance(weeks, list) and not weeks:
         return store.keywords(spark).limit(0)
-    rows = keywords_of_weeks(spark, store, stop, weeks, k)
+    rows = materialize(keywords_of_weeks(spark, store, stop, weeks, k), "refreshed")
     store.write_keywords(spark, rows, "replace")
-    return _in_weeks(store.keywords(spark), weeks)
+    return rows
 
 
 def incremental_refresh(spark: SparkSession, store: PaperStore, stop: DataFrame,
