@@ -53,3 +53,11 @@ def test_repartitioning_changes_nothing(spark, sf001):
     for n in (1, 7):
         shuffled = papers.repartition(n, "title")
         assert_same_rows(spark_rows(kw.weekly_keywords(shuffled, stop)), base)
+
+
+def test_command_line_writes_a_job_result(spark, sf001, tmp_path):
+    from titletrends.__main__ import job_names, main
+    assert {"weekly_keywords", "ingest_core", "top_journals"} <= set(job_names())
+    out = str(tmp_path / "latest")
+    main(["latest_week", sf001, out])
+    assert spark.read.parquet(out).count() == 1
