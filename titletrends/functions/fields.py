@@ -21,11 +21,12 @@ def parse_published_date(text: ColumnOrName) -> Column:
 
     The first ten characters must be a valid ``yyyy-MM-dd`` date and be followed
     by nothing, ``T`` or a space; the time of day and any zone suffix are
-    ignored, so the day never shifts with the session time zone.
+    ignored, so the day never shifts with the session time zone. Year 0000 is
+    not a calendar year here (it has no common-era date).
     """
     s = _col(text)
     head = F.substring(s, 1, 10)
-    well_formed = head.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & (
+    well_formed = head.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & ~head.startswith("0000") & (
         (F.length(s) == 10) | F.substring(s, 11, 1).isin("T", " "))
     return F.when(well_formed, F.try_to_date(head, "yyyy-MM-dd"))
 

@@ -19,6 +19,7 @@ KEY = ["page_id", "position"]
 _DISTINCT_HITS = "(SELECT DISTINCT ON (page_id, position) * FROM core_hits)"
 _PUBLISHED_DATE = """CASE WHEN regexp_full_match(substr(publishedDate, 1, 10),
                                     '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+          AND substr(publishedDate, 1, 4) <> '0000'
           AND (length(publishedDate) = 10 OR substr(publishedDate, 11, 1) IN ('T', ' '))
      THEN CAST(try_strptime(substr(publishedDate, 1, 10), '%Y-%m-%d') AS DATE) END"""
 _DOI = """coalesce(doi, list_filter(identifiers, lambda x: x.type = 'DOI')[-1].identifier)"""
