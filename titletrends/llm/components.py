@@ -1,0 +1,45 @@
+"""Connected components of an edge table, by alternating star contraction.
+
+Each half round points a node's neighbours at the smallest node among them
+(Kiveris and others, SoCC 2014). The minima are combined before the shuffle and
+joined back, so a node with very many neighbours is spread like any other rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from titletrends.session import materialize
+
+
+def _towards_minimum(edges: DataFrame) -> DataFrame:
+    """From (u, v) rows: every v other than the smallest of u's closed neighbourhood, with it."""
+    least = edges.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("least"))
+    return edges.join(least, "u")
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """Maps every node of ``edges`` (a, b) but the roots to its component's smallest node.
+
+    Returns (node, root). Self-loops and repeated edges are allowed; an empty
+    table gives an empty one. Rounds are not capped: their number grows with
+    the logarithm of the longest chain.
+    """
+    links = materialize(edges.where("a != b")
+                        .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+                        .distinct(), "links")
+    state = None
+    while True:
+        both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = (_towards_minimum(both).where("v > u")
+                 .select(F.col("v").alias("u"), F.col("least").alias("v")).distinct())
+        small = _towards_minimum(large)
+        links = materialize(
+            small.select(F.col("v").alias("u"), F.col("least").alias("v"))
+            .union(small.select("u", F.col("least").alias("v")))
+            .where("u != v").distinct(), "links")
+        summary = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+        if summary == state or not summary[0]:
+            return links.select(F.col("u").alias("node"), F.col("v").alias("root"))
+        state = summary
