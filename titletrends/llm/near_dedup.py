@@ -89,11 +89,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     component_id (the smallest doc_id reachable over links) and kept (doc_id is
     component_id); a null doc_id is its own component.
 
-    Documents with equal sets are folded before pairs are sought. A bucket never
-    lists all its pairs: a few leaders are compared with the members that are not
-    yet in their component and then retire, twice as many in each round, until
-    every bucket is one component or used up. So a bucket may hold any share of
-    the rows, and every proposed pair is either confirmed or already connected.
+    Documents with equal sets are folded before pairs are sought, and a bucket never
+    lists all its pairs. Its most central member is compared with every other one; where
+    a bucket is then not a single component, its members are compared if they share a
+    rare shingle. So a bucket may hold any share of the rows, and no link is lost in it.
     """
     source = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     bands = band_count(percent)
@@ -103,10 +102,12 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     members = (signed.where("doc_id is not null and n_shingles > 0")
                .select("doc_id", "n_shingles", "print_a", "print_b", F.explode("bands").alias("bucket"))
                .groupBy("bucket", "print_a", "print_b", "n_shingles").agg(F.min("doc_id").alias("node")))
-    shared = (members.groupBy("bucket").agg(F.min("node").alias("lo"), F.max("node").alias("hi"))
-              .where("lo != hi").select("bucket"))
-    open_members = materialize(members.join(shared, "bucket")
-                               .select("bucket", "node", "n_shingles", F.col("node").alias("root")), "buckets")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    open_members = materialize(members.join(shared, "bucket").select("bucket", "node", "n_shingles", "size"), "buckets")
+    # The text that others were made from shares more buckets than any of them, so it leads.
+    weights = open_members.groupBy("node").agg(F.sum("size").alias("weight"))
+    open_members = materialize(open_members.join(weights, "node").select(
+        "bucket", "node", "n_shingles", "weight"), "buckets")
     wanted = open_members.select(F.col("node").alias("doc_id")).distinct()
     sets = materialize(map_batches(
         source.join(wanted, "doc_id", "left_semi").distinct(),
@@ -132,36 +133,50 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
                     F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")))
 
 
-def _confirmed_components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(node, root) of the links between bucket members that the full sets confirm."""
-    links = members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    roots = members.select("node", "root").limit(0)
-    leaders = 1
-    while True:
-        order = Window.partitionBy("bucket").orderBy(F.xxhash64("node", F.lit(leaders)), "node")
-        chosen = (members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= leaders)
-                  .select("bucket", F.col("node").alias("leader"), F.col("root").alias("led"),
-                          F.col("n_shingles").alias("size")))
-        smaller, larger = F.least("size", "n_shingles"), F.greatest("size", "n_shingles")
-        pairs = (members.join(chosen, "bucket")
-                 .where((F.col("led") != F.col("root")) & (100 * smaller >= percent * larger))
-                 .select("leader", "node").distinct())
-        common = F.size(F.array_intersect("shingles", "others"))
-        union = F.size("shingles") + F.size("others") - common
-        confirmed = materialize(
-            pairs.join(sets, "node")
+def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The (leader, node) pairs whose full sets are similar enough, as links (a, b)."""
+    common = F.size(F.array_intersect("shingles", "others"))
+    union = F.size("shingles") + F.size("others") - common
+    return (pairs.join(sets, "node")
             .join(sets.select(F.col("node").alias("leader"), F.col("shingles").alias("others")), "leader")
             .where(100 * common >= percent * union)
-            .select(F.col("leader").alias("a"), F.col("node").alias("b")), "confirmed")
-        if not confirmed.isEmpty():
-            links = links.union(confirmed)
-            roots = components(links)
-        rest = (members.drop("root").join(chosen.select("bucket", F.col("leader").alias("node")),
-                                          ["bucket", "node"], "left_anti")
-                .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-        mixed = (rest.groupBy("bucket").agg(F.min("root").alias("lo"), F.max("root").alias("hi"))
-                 .where("lo != hi").select("bucket"))
-        members = materialize(rest.join(mixed, "bucket").select("bucket", "node", "n_shingles", "root"), "buckets")
-        if members.isEmpty():
-            return roots
-        leaders *= 2
+            .select(F.col("leader").alias("a"), F.col("node").alias("b")))
+
+
+def _confirmed_components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(node, root) of the links between bucket members that the full sets confirm."""
+    first = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "node"))
+    leaders = (members.withColumn("place", first).where("place = 1")
+               .select("bucket", F.col("node").alias("leader"), F.col("n_shingles").alias("size")))
+    smaller, larger = F.least("size", "n_shingles"), F.greatest("size", "n_shingles")
+    led = (members.join(leaders, "bucket").where((F.col("leader") != F.col("node")) & (100 * smaller >= percent * larger))
+           .select("leader", "node").distinct())
+    links = materialize(_confirm(led, sets, percent), "confirmed")
+    roots = components(links)
+    named = members.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
+    mixed = (named.groupBy("bucket").agg(F.min("root").alias("lo"), F.max("root").alias("hi"))
+             .where("lo != hi").select("bucket"))
+    rest = materialize(named.join(mixed, "bucket").select("node", "root").distinct(), "rest")
+    more = materialize(_confirm(_rare_pairs(rest, sets, percent), sets, percent), "confirmed")
+    return roots if more.isEmpty() else components(links.union(more))
+
+
+def _rare_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of ``nodes`` (node, root) in different components that can still be similar enough.
+
+    Two such sets share one of the rarest shingles of each: with n shingles, one of the
+    n - ceil(n * percent / 100) + 1 rarest (Chaudhuri, Ganti and Kaushik, ICDE 2006). So
+    documents that only share a common passage never meet.
+    """
+    held = materialize(sets.join(nodes, "node")
+                       .select("node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")), "held")
+    common = held.groupBy("shingle").count().where("count > 1")
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.coalesce("count", F.lit(1)), "shingle"))
+    rare = materialize(held.join(common, "shingle", "left").withColumn("place", place)
+                       .where((F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1)
+                              & F.col("count").isNotNull()).select("node", "root", "size", "shingle"), "rare")
+    other = rare.select("shingle", F.col("node").alias("leader"), F.col("root").alias("led"), F.col("size").alias("others"))
+    return (rare.join(other, "shingle")
+            .where((F.col("leader") < F.col("node")) & (F.col("led") != F.col("root"))
+                   & (100 * F.least("size", "others") >= percent * F.greatest("size", "others")))
+            .select("leader", "node").distinct())
