@@ -38,7 +38,19 @@ def new_papers(candidates: DataFrame, stored: DataFrame, key: Sequence[str] = KE
     key = list(key)
     stored_keys = stored.select(*key).distinct()
     stored_titles = stored.select(title).where(F.col(title).isNotNull()).distinct()
-    return candidates.join(stored_keys, key, "left_anti").join(stored_titles, title, "left_anti")
+    return _without_titles(candidates.join(stored_keys, key, "left_anti"), stored_titles, title, key)
+
+
+def _without_titles(records: DataFrame, titles: DataFrame, title: str, spread_by: Sequence[str]) -> DataFrame:
+    """Records whose title is not in ``titles``; null titles all stay.
+
+    Null is the most frequent title, so those rows are spread by ``spread_by``
+    in place of meeting in one partition.
+    """
+    spread = F.when(F.col(title).isNull(), F.xxhash64(*spread_by)).otherwise(F.lit(0).cast("long"))
+    taken = titles.select(title, F.lit(0).cast("long").alias("_spread"))
+    return records.withColumn("_spread", spread).join(taken, [title, "_spread"], "left_anti") \
+        .select(*records.columns)
 
 
 def first_wins(records: DataFrame, key: Sequence[str] = KEY, title: str = "title",
@@ -46,34 +58,38 @@ def first_wins(records: DataFrame, key: Sequence[str] = KEY, title: str = "title
     """Records accepted in arrival order when a key or exact title may appear once.
 
     ``order`` must be unique per record (exact copies may share it: they
-    collapse into one). Returns the accepted ``order, *key, title`` rows.
+    collapse into one). A record with a null in its key has no key and can
+    only clash by title. Returns the accepted ``order, *key, title`` rows.
     Pass ``materialized=True`` when ``records`` is already a written table, to
     skip copying it.
     """
     key = list(key)
-    remaining = records.select(order, *key, title)
+    keyless = F.greatest(*[F.col(k).isNull().cast("int") for k in key], F.lit(0)) == 1
+    # Equal structs have equal fields, nulls included, so a keyless record carries its own order.
+    identity = F.struct(*key, F.when(keyless, F.col(order)).alias("_own"))
+    remaining = records.select(order, identity.alias("_key"), title)
     if not materialized:
         remaining = materialize(remaining, "first-wins")
     rounds: list[DataFrame] = []
     while not remaining.isEmpty():
-        by_key = remaining.groupBy(*key).agg(F.min(order).alias(order),
-                                             F.min_by(title, order).alias(title))
+        by_key = remaining.groupBy("_key").agg(F.min(order).alias(order),
+                                               F.min_by(title, order).alias(title))
         by_title = remaining.where(F.col(title).isNotNull()).groupBy(title) \
             .agg(F.min(order).alias(order)).select(order)
         won = by_key.where(F.col(title).isNull()).unionByName(
             by_key.where(F.col(title).isNotNull()).join(by_title, order, "left_semi"))
         won = materialize(won, "first-wins-won")
+        if won.isEmpty():
+            raise ValueError(f"{order} must not be null")
         rounds.append(won)
         remaining = materialize(
-            remaining.join(won.select(*key), key, "left_anti")
-            .join(won.where(F.col(title).isNotNull()).select(title), title, "left_anti"),
+            _without_titles(remaining.join(won.select("_key"), "_key", "left_anti"),
+                            won.where(F.col(title).isNotNull()), title, ["_key"]),
             "first-wins-rest")
-    if not rounds:
-        return remaining
-    accepted = rounds[0]
+    accepted = rounds[0] if rounds else remaining
     for part in rounds[1:]:
         accepted = accepted.unionByName(part)
-    return accepted
+    return accepted.select(order, *[F.col("_key")[k].alias(k) for k in key], title)
 
 
 def accept(candidates: DataFrame, stored: DataFrame | None, key: Sequence[str] = KEY,

@@ -145,9 +145,11 @@ def rising_keywords(keywords: DataFrame, week: dt.date, n: int, limit: int = 20)
     """One week's phrases ranked by the growth of their share over the week before.
 
     A phrase absent from the previous week's stored rows counts as share 0.
+    Without a week, as for an empty keyword table, there are no rows.
     """
+    before = week and week - dt.timedelta(days=7)
     cur = week_rows(keywords, week, n).select("word", "week_percentage")
-    prev = week_rows(keywords, week - dt.timedelta(days=7), n) \
+    prev = week_rows(keywords, before, n) \
         .select("word", F.col("week_percentage").alias("previous_percentage"))
     joined = cur.join(prev, "word", "left").withColumn(
         "delta", F.col("week_percentage") - F.coalesce("previous_percentage", F.lit(0.0)))
@@ -180,10 +182,13 @@ def source_mix(papers: DataFrame) -> DataFrame:
 
 def minmax_buckets(rows: DataFrame, measure: str = "count", label: str = "word",
                    buckets: int = 20) -> DataFrame:
-    """Scale a measure to [0, 1] and to ``buckets`` colour buckets (0 when all equal)."""
-    everything = Window.partitionBy(F.lit(1))
-    lo = F.min(measure).over(everything)
-    hi = F.max(measure).over(everything)
+    """Scale a measure to [0, 1] and to ``buckets`` colour buckets (0 when all equal).
+
+    The bounds are one row, sent to every task, so the rows stay where they are.
+    """
+    bounds = rows.agg(F.min(measure).alias("_lo"), F.max(measure).alias("_hi"))
+    rows = rows.join(F.broadcast(bounds))
+    lo, hi = F.col("_lo"), F.col("_hi")
     scaled = F.when(hi == lo, F.lit(0.0)).otherwise(
         (F.col(measure) - lo).cast("double") / (hi - lo).cast("double"))
     out = rows.select(label, measure, scaled.alias("scaled"))

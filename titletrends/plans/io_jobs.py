@@ -89,7 +89,7 @@ def static_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weekly report for the latest keyword week, as one long table.
 
     Sections: top phrases (n = 1, 2, 3), the two-word cloud, the trend of the
-    week's top words, all-time top words, and last month's top journals and
+    week's top words and of the all-time top words, all-time top words, and last month's top journals and
     authors. Each row is ``section, rank, label, detail, week_start_date, value``.
     """
     papers = landing.read_table(spark, tables_dir, "stored_papers")
@@ -116,6 +116,11 @@ def static_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                               F.lit(None).cast("int").alias("rank"), F.col("word").alias("label"),
                               F.lit(None).cast("string").alias("detail"), "week_start_date",
                               F.col("week_percentage").alias("value")))
+    series = rp.alltime_keyword_trend(keywords, 1, 10)
+    parts.append(series.select(F.lit("alltime_trend").alias("section"),
+                               F.lit(None).cast("int").alias("rank"), F.col("word").alias("label"),
+                               F.lit(None).cast("string").alias("detail"), "week_start_date",
+                               F.col("week_percentage").alias("value")))
     alltime = rp.top_keywords_alltime(keywords, 1, 30)
     parts.append(alltime.select(F.lit("alltime_top").alias("section"), "rank",
                                 F.col("word").alias("label"), F.lit(None).cast("string").alias("detail"),

@@ -126,20 +126,21 @@ def normalize_arxiv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_declared_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hits whose declared language is absent or exactly ``en``."""
-    return nz.filter_declared_language(_hits(spark, tables_dir)).select(*KEY, "id")
+    hits = landing.core_hits(spark, tables_dir)
+    return landing.distinct_hits(nz.filter_declared_language(hits).select(*KEY, "id"))
 
 
 def filter_english_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hits whose title passes the fixed English rule."""
-    hits = _hits(spark, tables_dir).select(*KEY, "id", "title")
-    return nz.filter_english_titles(hits, landing.stop_words(spark, tables_dir), key=KEY)
+    hits = landing.core_hits(spark, tables_dir).select(*KEY, "id", "title")
+    return landing.distinct_hits(nz.filter_english_titles(hits, landing.stop_words(spark, tables_dir), key=KEY))
 
 
 def filter_published_range(spark: SparkSession, tables_dir: str, start: str = "2023-11-06",
                            end: str = "2023-11-12") -> DataFrame:
     """Hits published within ``[start, end]``, whole end day included."""
-    hits = nz.with_published_date(_hits(spark, tables_dir).select(*KEY, "id", "publishedDate"))
-    return nz.filter_published_range(hits, start, end).select(*KEY, "id", "published_date")
+    hits = nz.with_published_date(landing.core_hits(spark, tables_dir).select(*KEY, "id", "publishedDate"))
+    return landing.distinct_hits(nz.filter_published_range(hits, start, end).select(*KEY, "id", "published_date"))
 
 
 def paper_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,7 +197,7 @@ def week_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def transform_hits(spark: SparkSession, tables_dir: str,
                    mapping: nz.HitMapping = nz.default_hit_mapping) -> DataFrame:
     """Each distinct hit through a caller's mapping, dropping hits mapped to nothing."""
-    return nz.transform_hits(_hits(spark, tables_dir), mapping)
+    return landing.distinct_hits(nz.transform_hits(landing.core_hits(spark, tables_dir), mapping))
 
 
 def scan_core_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def stream_land_core_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = fresh_dir(spark, "raw-hits")
     table, checkpoint = f"{work}/table", f"{work}/checkpoint"
     land.land_core_hits(spark, tables_dir, landing.core_pages(spark, tables_dir), table,
-                        checkpoint, pattern="core_hits.parquet")
+                        checkpoint, pattern="core_hits.parquet*")
     return spark.read.parquet(table).select(*RAW_COLUMNS)
 
 
@@ -35,7 +35,7 @@ def stream_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFram
     lists = landing.word_lists(stop)
     candidates = refresh.candidate_stream(
         spark, tables_dir, landing.core_pages(spark, tables_dir), tables_dir, lists,
-        hits_pattern="core_hits.parquet", feeds_pattern="arxiv_feeds.parquet")
+        hits_pattern="core_hits.parquet*", feeds_pattern="arxiv_feeds.parquet*")
     checkpoint = fresh_dir(spark, "refresh-checkpoint")
     refresh.run_refresh_stream(spark, store, stop, candidates, checkpoint)
     return refresh.refreshed_keywords(spark, store)

@@ -1,11 +1,8 @@
 """JSON and CSV round trips for landed records and flat tables.
 
 JSON envelopes group the hits of one landed page under ``results``, the shape
-a search API returns, in files partitioned by landing run. Exact copies of a
-hit are written once with a ``copies`` count (folded map-side) and expanded
-again on read, and an envelope holds at most ``ENVELOPE_HITS`` distinct hits
-(a long page is cut into parts by position), so no task ever assembles a whole
-landing, an outsized page or a pile of copies.
+a search API returns, in files partitioned by landing run. A page is one
+document, so no task ever assembles a whole landing.
 CSV keeps titles exactly: quotes are escaped by doubling, values may span
 lines, and surrounding white space is not trimmed on either side.
 """
@@ -20,29 +17,21 @@ from .. import schemas
 
 HIT_FIELDS = schemas.CORE_HITS.fieldNames()
 
-ENVELOPE_HITS = 5_000
-
-RESULT = T.StructType(schemas.CORE_HITS.fields + [T.StructField("copies", T.LongType())])
-
 ENVELOPE = T.StructType([
     T.StructField("landing_id", T.LongType()),
     T.StructField("page_id", T.LongType()),
-    T.StructField("part", T.IntegerType()),
-    T.StructField("results", T.ArrayType(RESULT)),
+    T.StructField("results", T.ArrayType(schemas.CORE_HITS)),
 ])
 
 
 def write_hit_envelopes(hits_with_landing: DataFrame, path: str) -> None:
-    """Write ``{landing_id, page_id, part, results: [hit, ...]}`` JSON lines.
+    """Write ``{landing_id, page_id, results: [hit, ...]}`` JSON lines.
 
     Nulls are written explicitly, so a null field, a missing struct and an
     empty string or array all read back as they were.
     """
-    distinct = hits_with_landing.groupBy("landing_id", *HIT_FIELDS).agg(
-        F.count("*").alias("copies"))
-    part = F.coalesce(F.floor(F.col("position") / ENVELOPE_HITS), F.lit(0)).cast("int")
-    envelopes = distinct.groupBy("landing_id", "page_id", part.alias("part")).agg(
-        F.collect_list(F.struct(*HIT_FIELDS, "copies")).alias("results"))
+    envelopes = hits_with_landing.groupBy("landing_id", "page_id").agg(
+        F.collect_list(F.struct(*HIT_FIELDS)).alias("results"))
     envelopes.write.mode("errorifexists").option("ignoreNullFields", "false") \
         .partitionBy("landing_id").json(path)
 
@@ -50,9 +39,7 @@ def write_hit_envelopes(hits_with_landing: DataFrame, path: str) -> None:
 def read_hit_envelopes(spark: SparkSession, path: str) -> DataFrame:
     """Read envelopes back with an explicit schema, one row per hit."""
     docs = spark.read.schema(ENVELOPE).option("mode", "FAILFAST").json(path)
-    hits = docs.select("landing_id", F.inline("results"))
-    repeated = hits.select("*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy"))
-    return repeated.select("landing_id", *HIT_FIELDS)
+    return docs.select("landing_id", F.inline("results"))
 
 
 CSV_OPTIONS = {

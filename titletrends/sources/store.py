@@ -147,7 +147,8 @@ class PaperStore:
         Both child tables take their paper's week through one join on the key;
         child rows without a paper are left out.
         """
-        weeks = papers.select(*KEY, week_start("published_date").alias("week_start_date"))
+        # One row for each key, so a key that two papers share doesn't multiply their children.
+        weeks = papers.groupBy(*KEY).agg(F.min(week_start("published_date")).alias("week_start_date"))
         kids = authors.select(*KEY, F.lit("author").alias("_kind"),
                               F.lit(None).cast("string").alias("issn"), "name") \
             .unionByName(journals.select(*KEY, F.lit("journal").alias("_kind"), "issn", "name"))

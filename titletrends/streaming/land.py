@@ -24,13 +24,14 @@ def landing_week(landing_id: str = "landing_id"):
 
 def file_stream(spark: SparkSession, schema, folder: str, pattern: str | None = None,
                 max_files: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``folder`` (optionally only names matching ``pattern``)."""
+    """Parquet files arriving in ``folder``, or in what ``pattern`` matches there.
+
+    A match may be a file or a folder of part files.
+    """
     reader = spark.readStream.schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}" if pattern else folder)
 
 
 def hit_stream(spark: SparkSession, folder: str, pattern: str | None = None,
