@@ -64,13 +64,6 @@ KEYWORD = _struct(("week_start_date", D), ("n", I), ("word", S), ("count", L),
                   ("week_percentage", T.DoubleType()))
 STOP_WORDS = _struct(("language", S), ("word", S))
 
-# A paper with its children nested (the shape of accepted papers and migrations).
-NESTED_PAPER = _struct(
-    ("api_name", S), ("api_id", S), ("title", S), ("doi", S), ("published_date", D),
-    ("publisher", S), ("authors", T.ArrayType(S)),
-    ("journals", T.ArrayType(STORED_JOURNAL)), ("landing_id", L),
-)
-
 # The paper store: one table of typed rows (kind = paper, author or journal),
 # partitioned by the paper's week, so a paper and its children are written by
 # the same append job without ever being grouped per paper.
