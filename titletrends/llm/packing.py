@@ -67,7 +67,7 @@ class Encoder:
             if len(known) > CACHED_WORDS:
                 known.clear()
                 self.runs.clear()
-            for word in set(words) - known.keys():
+            for word in {word for word in words if word not in known}:
                 known[word] = self._word(word)
             return b"".join(map(known.__getitem__, words))
 

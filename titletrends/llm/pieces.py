@@ -83,7 +83,7 @@ class Codec:
         except KeyError:
             if len(known) > CACHED_WORDS:
                 known.clear()
-            for word in set(words) - known.keys():
+            for word in {word for word in words if word not in known}:
                 known[word] = chunk(word)
             return b"".join(map(known.__getitem__, words))
 
