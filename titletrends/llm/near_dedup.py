@@ -166,17 +166,27 @@ def _rare_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     Two such sets share one of the rarest shingles of each: with n shingles, one of the
     n - ceil(n * percent / 100) + 1 rarest (Chaudhuri, Ganti and Kaushik, ICDE 2006). So
-    documents that only share a common passage never meet.
+    documents that only share a common passage never meet. All shared shingles lie from
+    the first shared one on, so a pair whose sets have too few left there is not
+    proposed either (Xiao and others, "PPJoin", WWW 2008).
     """
-    held = materialize(sets.join(nodes, "node")
-                       .select("node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")), "held")
+    # Hashed in a step before the explode, so once for each text and not for each shingle.
+    texts = sets.join(nodes, "node").withColumn("text", F.xxhash64("shingles"))
+    held = materialize(texts.select("node", "root", "text", F.size("shingles").alias("size"),
+                                    F.explode("shingles").alias("shingle")), "held")
     common = held.groupBy("shingle").count().where("count > 1")
-    place = F.row_number().over(Window.partitionBy("node").orderBy(F.coalesce("count", F.lit(1)), "shingle"))
+    # A doc_id can have several texts; each is ranked by itself.
+    place = F.row_number().over(Window.partitionBy("node", "text").orderBy(F.coalesce("count", F.lit(1)), "shingle"))
     rare = materialize(held.join(common, "shingle", "left").withColumn("place", place)
                        .where((F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1)
-                              & F.col("count").isNotNull()).select("node", "root", "size", "shingle"), "rare")
-    other = rare.select("shingle", F.col("node").alias("leader"), F.col("root").alias("led"), F.col("size").alias("others"))
-    return (rare.join(other, "shingle")
-            .where((F.col("leader") < F.col("node")) & (F.col("led") != F.col("root"))
-                   & (100 * F.least("size", "others") >= percent * F.greatest("size", "others")))
+                              & F.col("count").isNotNull())
+                       .select("node", "root", "size", "shingle", (F.col("size") - F.col("place") + 1).alias("left")), "rare")
+    # Of two sets the smaller one needs the larger part of itself to be shared.
+    smaller = rare.where((100 + percent) * F.col("left") >= 2 * percent * F.col("size")).select(
+        "shingle", F.col("node").alias("leader"), F.col("root").alias("led"), F.col("size").alias("others"),
+        F.col("left").alias("others_left"))
+    return (rare.join(smaller, "shingle")
+            .where((F.struct("others", "leader") < F.struct("size", "node")) & (F.col("led") != F.col("root"))
+                   & (100 * F.col("others") >= percent * F.col("size"))
+                   & ((100 + percent) * F.least("left", "others_left") >= percent * (F.col("size") + F.col("others"))))
             .select("leader", "node").distinct())
