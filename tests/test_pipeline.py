@@ -237,11 +237,14 @@ def test_language_labeller_accuracy_and_invariance(spark, sf01):
     assert a == b
 
 
-def test_refresh_with_week_table_matches_week_list(spark, sf001, monkeypatch):
-    listed = spark_rows(store_jobs.incremental_refresh(spark, sf001))
-    monkeypatch.setattr(pipeline, "MAX_LISTED_WEEKS", 0)
-    tabled = spark_rows(store_jobs.incremental_refresh(spark, sf001))
-    assert_same_rows(tabled, listed)
+def test_refreshed_week_without_phrases_loses_its_old_rows(spark, sf001):
+    store = pipeline.new_store(spark)
+    old = spark.createDataFrame([(dt.date(2023, 9, 4), 1, "a", 5, 1.0),
+                                 (dt.date(2023, 9, 11), 1, "b", 3, 2.0)], schemas.KEYWORD)
+    store.write_keywords(spark, old)
+    stop = landing.stop_words(spark, sf001)
+    assert pipeline.refresh(spark, store, stop, [dt.date(2023, 9, 4)]).count() == 0
+    assert [r.word for r in store.keywords(spark).collect()] == ["b"]
 
 
 def test_create_and_reset_views(spark):

@@ -10,6 +10,7 @@ between the two writes recomputes the same weeks.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +22,6 @@ from ..session import fresh_dir, materialize
 from ..sources import landing
 from ..sources.store import PAPER_COLUMNS, PaperStore
 
-# Up to this many touched weeks are listed as literals, so the week-partitioned
-# tables prune at planning time; beyond it the weeks stay a (materialised)
-# table and are applied with a semi-join instead.
-MAX_LISTED_WEEKS = 5_000
-
-Weeks = list | DataFrame
-
 
 def new_store(spark: SparkSession, name: str = "store") -> PaperStore:
     """A new, empty store in a fresh folder under the shared working folder."""
@@ -60,49 +54,38 @@ def load(spark: SparkSession, store: PaperStore, candidates: DataFrame) -> DataF
 
 
 def weeks_of_landings(spark: SparkSession, store: PaperStore,
-                      landing_ids: Iterable[int] | DataFrame) -> Weeks:
+                      landing_ids: Iterable[int] | DataFrame) -> list[dt.date]:
     """Distinct weeks of stored papers that were accepted from the given landings.
 
-    A short list comes back as Python dates (for partition pruning); a long one
-    as a materialised one-column table.
+    The calendar bounds their number, so they are listed, and tables partitioned by
+    week prune on them.
     """
     papers = store.paper_rows(spark).where(F.col("week_start_date").isNotNull())
     if isinstance(landing_ids, DataFrame):
         papers = papers.join(landing_ids.select("landing_id").distinct(), "landing_id", "left_semi")
     else:
         papers = papers.where(F.col("landing_id").isin(*sorted(set(landing_ids))))
-    weeks = papers.select("week_start_date").distinct()
-    listed = weeks.limit(MAX_LISTED_WEEKS + 1).collect()
-    if len(listed) <= MAX_LISTED_WEEKS:
-        return sorted(r[0] for r in listed)
-    return materialize(weeks, "weeks")
-
-
-def _in_weeks(df: DataFrame, weeks: Weeks) -> DataFrame:
-    if isinstance(weeks, DataFrame):
-        return df.join(weeks, "week_start_date", "left_semi")
-    # The filter names the partition column, so only the touched weeks are read.
-    return df.where(F.col("week_start_date").isin(*weeks)) if weeks else df.limit(0)
+    return sorted(r[0] for r in papers.select("week_start_date").distinct().collect())
 
 
 def keywords_of_weeks(spark: SparkSession, store: PaperStore, stop: DataFrame,
-                      weeks: Weeks, k: int = kw.TOP_K) -> DataFrame:
+                      weeks: list[dt.date], k: int = kw.TOP_K) -> DataFrame:
     """Keyword rows of the given weeks over every paper now in the store."""
-    papers = _in_weeks(store.paper_rows(spark), weeks)
+    papers = store.paper_rows(spark).where(F.col("week_start_date").isin(*weeks))
     return kw.weekly_keywords(papers.select(*PAPER_COLUMNS), stop, k)
 
 
-def refresh(spark: SparkSession, store: PaperStore, stop: DataFrame, weeks: Weeks,
+def refresh(spark: SparkSession, store: PaperStore, stop: DataFrame, weeks: list[dt.date],
             k: int = kw.TOP_K) -> DataFrame:
     """Recompute and replace the keyword rows of ``weeks``; returns the new rows.
 
     The new rows are materialised once and both written and returned, so the
-    result is exactly what was recomputed.
+    result is exactly what was recomputed. A week left without phrases loses its old rows.
     """
-    if isinstance(weeks, list) and not weeks:
+    if not weeks:
         return store.keywords(spark).limit(0)
     rows = materialize(keywords_of_weeks(spark, store, stop, weeks, k), "refreshed")
-    store.write_keywords(spark, rows, "replace")
+    store.write_keywords(spark, rows, "replace", weeks)
     return rows
 
 

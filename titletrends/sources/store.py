@@ -12,7 +12,11 @@ under ``<root>/keywords``; replacing a week rewrites only that week's partition.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,28 +165,33 @@ class PaperStore:
 
     # -- keywords -------------------------------------------------------------
     def keywords(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(schemas.KEYWORD).parquet(self.keywords_path) \
-            .select(*KEYWORD_COLUMNS)
+        rows = spark.read.schema(schemas.KEYWORD).parquet(self.keywords_path).select(*KEYWORD_COLUMNS)
+        values = [F.col(c).isNotNull() for c in KEYWORD_COLUMNS if c != "week_start_date"]
+        return rows.where(reduce(or_, values))  # rows without values only mark a replaced week
 
-    def write_keywords(self, spark: SparkSession, rows: DataFrame, mode: str = "replace") -> None:
+    def write_keywords(self, spark: SparkSession, rows: DataFrame, mode: str = "replace",
+                       weeks: Iterable[dt.date] = ()) -> None:
         """Store keyword rows by week.
 
         ``replace`` rewrites every week that has new rows (dynamic partition
-        overwrite: other weeks are untouched). ``ignore`` keeps existing
+        overwrite: other weeks are untouched), and those of ``weeks`` even where they
+        have none, so that they lose their old rows. ``ignore`` keeps existing
         (week, word) rows and appends only new keys, as a constraint-checked
         insert would.
         """
         # A week holds at most a few hundred rows per phrase length, so one task
         # (and one file) per week is bounded.
-        rows = rows.select(*[F.col(c).cast(schemas.KEYWORD[c].dataType) for c in KEYWORD_COLUMNS]) \
-            .repartition("week_start_date")
+        rows = rows.select(*[F.col(c).cast(schemas.KEYWORD[c].dataType) for c in KEYWORD_COLUMNS])
         if mode == "replace":
+            # An overwrite only replaces weeks that it writes to, so each week gets a row without values.
+            marks = spark.createDataFrame([(week,) for week in weeks], "week_start_date date")
+            rows = rows.unionByName(marks, allowMissingColumns=True).repartition("week_start_date")
             rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
                 .partitionBy("week_start_date").parquet(self.keywords_path)
         elif mode == "ignore":
             existing = self.keywords(spark).select("week_start_date", "word")
             fresh = rows.join(existing, ["week_start_date", "word"], "left_anti")
-            fresh = materialize(fresh, "keyword-insert")
+            fresh = materialize(fresh, "keyword-insert").repartition("week_start_date")
             fresh.write.mode("append").partitionBy("week_start_date").parquet(self.keywords_path)
         else:
             raise ValueError(f"unknown keyword write mode {mode!r}")
