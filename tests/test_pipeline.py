@@ -13,8 +13,9 @@ from titletrends import schemas
 from titletrends.operators import keywords as kw
 from titletrends.operators import language_model as lm
 from titletrends.operators import quality
-from titletrends.plans import io_jobs, pipeline, quality_jobs, store_jobs, stream_jobs
+from titletrends.plans import io_jobs, keyword_jobs, pipeline, quality_jobs, store_jobs, stream_jobs
 from titletrends.sources import files, landing
+from titletrends.sources.store import PaperStore, create_tables, reset_tables
 from titletrends.streaming import land, refresh
 
 
@@ -247,14 +248,82 @@ def test_refreshed_week_without_phrases_loses_its_old_rows(spark, sf001):
     assert [r.word for r in store.keywords(spark).collect()] == ["b"]
 
 
-def test_create_and_reset_views(spark):
-    from titletrends.sources.store import create_tables, reset_tables
-    root = tempfile.mkdtemp(prefix="store-") + "/s"
-    create_tables(spark, root)
+def _small_store(spark, root):
+    store = PaperStore(root).create(spark)
+    papers = spark.createDataFrame([("core", "1", "Old", None, dt.date(2023, 3, 1), None),
+                                    ("core", "2", "New", None, dt.date(2023, 3, 2), None),
+                                    ("core", "3", "Undated", None, None, None)], schemas.PAPER)
+    authors = spark.createDataFrame([("core", i, n) for i, n in ("1a", "1b", "2c", "3d")], schemas.AUTHOR)
+    journals = spark.createDataFrame([("core", "1", None, "J"), ("core", "2", None, "J")], schemas.JOURNAL)
+    store.append_tables(papers, authors, journals)
+    return store
+
+
+def _child_counts(spark, store):
+    return {r.api_id: (r.n_authors, r.n_journals) for r in store.child_counts(spark).collect()}
+
+
+def test_create_keeps_and_reset_empties_the_tables(spark, tmp_path):
+    root = str(tmp_path / "store")
     create_tables(spark, root)
     assert spark.table("keyword").count() == 0 and spark.table("paper").count() == 0
-    reset_tables(spark)
-    assert not spark.catalog.tableExists("paper")
+    store = _small_store(spark, root)
+    store.write_keywords(spark, spark.createDataFrame([(dt.date(2023, 9, 4), 1, "a", 5, 1.0)], schemas.KEYWORD))
+    create_tables(spark, root)
+    assert spark.table("keyword").count() == 1 and spark.table("author").count() == 4
+    reset_tables(spark, root)
+    assert all(spark.table(t).count() == 0 for t in ("paper", "author", "journal", "keyword"))
+    _small_store(spark, root)
+    assert len(_child_counts(spark, store)) == 3
+
+
+def test_deleted_papers_leave_the_store_with_their_children(spark, tmp_path):
+    store = _small_store(spark, str(tmp_path / "store"))
+    store.delete_papers(spark, store.papers(spark).where("title = 'Old'"))
+    assert _child_counts(spark, store) == {"2": (1, 1), "3": (1, 0)}
+    store.delete_papers(spark, store.papers(spark).where("published_date is null"))
+    assert _child_counts(spark, store) == {"2": (1, 1)}
+    assert store.authors(spark).count() == 1 and store.journals(spark).count() == 1
+
+
+def test_unfinished_batch_stays_unread_and_its_retry_is_whole(spark, sf001, tmp_path, monkeypatch):
+    root = str(tmp_path / "store")
+    store = pipeline.seeded_store(spark, sf001, root=root)
+    before = store.rows(spark).count()
+
+    def stop_before_record(*args):
+        raise OSError("lost before the batch was recorded")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(PaperStore, "_record", stop_before_record)
+        with pytest.raises(OSError):
+            store_jobs.ingest_core(spark, sf001, store_root=root)
+    assert store.rows(spark).count() == before
+    accepted = store_jobs.ingest_core(spark, sf001, store_root=root)
+    lists = accepted.select(F.sum(F.lit(1) + F.size("authors") + F.size("journals"))).first()[0]
+    assert store.rows(spark).count() == before + lists
+    assert store_jobs.ingest_core(spark, sf001, store_root=root).count() == 0
+    assert store.rows(spark).count() == before + lists
+
+
+def test_keyword_jobs_write_to_the_lasting_store(spark, sf001, tmp_path):
+    root = str(tmp_path / "store")
+    rows = keyword_jobs.weekly_keywords(spark, sf001, start="2023-09-04", store_root=root)
+    store = PaperStore(root)
+    later = store.keywords(spark).where("week_start_date >= '2023-09-04'")
+    weeks = [r[0] for r in rows.select("week_start_date").distinct().collect()]
+    assert weeks
+    assert_same_rows(spark_rows(later.where(F.col("week_start_date").isin(*weeks))), spark_rows(rows))
+    assert store.keywords(spark).where("week_start_date < '2023-09-04'").count() > 0
+    some = keyword_jobs.keywords_for_range(spark, sf001, "2023-08-01", "2023-08-20", store_root=root)
+    stored = store.keywords(spark).where("week_start_date = '2023-08-01'")
+    assert some.count() > 0
+    assert_same_rows(spark_rows(stored), spark_rows(some))
+    fewer = keyword_jobs.keywords_for_range(spark, sf001, "2023-08-01", "2023-08-02", root, "ignore")
+    words = {r.word for r in some.collect()} | {r.word for r in fewer.collect()}
+    kept = store.keywords(spark).where("week_start_date = '2023-08-01'")
+    assert {r.word for r in kept.collect()} == words
+    assert kept.join(some, some.columns).count() == some.count()
 
 
 def test_retry_after_crash_between_writes_heals(spark, sf001):

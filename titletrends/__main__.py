@@ -3,7 +3,8 @@
     python -m titletrends weekly_keywords /data/tables /data/out/weekly \\
         --checkpoint-dir /shared/work --master local[8]
 
-Without an output path the first rows are printed instead. On a cluster, run
+Without an output path the first rows are printed instead. ``--store-root`` names
+the lasting store that a loading or keyword job works on. On a cluster, run
 it through ``spark-submit`` and pass a shared ``--checkpoint-dir``.
 """
 
@@ -40,15 +41,22 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", nargs="?")
     parser.add_argument("--master", default=None)
     parser.add_argument("--checkpoint-dir", default=None)
+    parser.add_argument("--store-root", default=None)
     parser.add_argument("--shuffle-partitions", type=int, default=200)
     args = parser.parse_args(argv)
+    job = jobs[args.job]
+    options = {}
+    if args.store_root:
+        if "store_root" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} works on no store")
+        options["store_root"] = args.store_root
     if args.master:
         spark = build_session(args.master, args.shuffle_partitions, checkpoint_dir=args.checkpoint_dir)
     else:
         from pyspark.sql import SparkSession
         spark = SparkSession.builder.getOrCreate()
         apply_job_conf(spark)
-    result = jobs[args.job](spark, args.tables_dir)
+    result = job(spark, args.tables_dir, **options)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

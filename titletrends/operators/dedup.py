@@ -110,16 +110,3 @@ def attach_children(children: DataFrame, accepted: DataFrame, key: Sequence[str]
     """Child rows whose paper key was accepted (matched by key over the whole batch)."""
     key = list(key)
     return children.join(accepted.select(*key).distinct(), key, "left_semi")
-
-
-def delete_papers(papers: DataFrame, authors: DataFrame, journals: DataFrame,
-                  deleted: DataFrame, key: Sequence[str] = KEY) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Remove papers and, cascading, their author and journal rows.
-
-    ``deleted`` holds the keys to remove. Returns the three remaining tables;
-    keyword rows are not touched.
-    """
-    key = list(key)
-    gone = deleted.select(*key).distinct()
-    return (papers.join(gone, key, "left_anti"), authors.join(gone, key, "left_anti"),
-            journals.join(gone, key, "left_anti"))

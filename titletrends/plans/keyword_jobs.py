@@ -7,11 +7,15 @@ the test suite compares the two.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import keywords as kw
+from ..session import materialize
 from ..sources import landing
+from . import pipeline
 
 # DuckDB building blocks shared by the keyword statements: tokenised dated
 # titles of stored_papers, every gram with its start, and the stop positions.
@@ -220,17 +224,38 @@ def top_ngrams_per_week(spark: SparkSession, tables_dir: str, k: int = kw.TOP_K)
                       "word", "count")
 
 
-def weekly_keywords(spark: SparkSession, tables_dir: str, start: str | None = None) -> DataFrame:
-    """Every week's top 200 phrases of each length with counts and shares."""
-    return kw.weekly_keywords(_stored_papers(spark, tables_dir), _stop(spark, tables_dir),
-                              start=start)
+def weekly_keywords(spark: SparkSession, tables_dir: str, start: str | None = None,
+                    store_root: str | None = None) -> DataFrame:
+    """Every week's top 200 phrases of each length with counts and shares.
+
+    With ``store_root``, the papers are those of the lasting store there, and the rows
+    replace its keyword rows of the weeks computed.
+    """
+    stop = _stop(spark, tables_dir)
+    if store_root is None:
+        return kw.weekly_keywords(_stored_papers(spark, tables_dir), stop, start=start)
+    store = pipeline.seeded_store(spark, tables_dir, root=store_root)
+    rows = materialize(kw.weekly_keywords(store.papers(spark), stop, start=start), "keywords")
+    store.write_keywords(spark, rows)
+    return rows
 
 
 def keywords_for_range(spark: SparkSession, tables_dir: str, start: str = "2023-09-04",
-                       end: str = "2023-09-10") -> DataFrame:
-    """Top phrases of one inclusive interval, labelled with its start date."""
-    return kw.keywords_for_range(_stored_papers(spark, tables_dir), _stop(spark, tables_dir),
-                                 start, end)
+                       end: str = "2023-09-10", store_root: str | None = None,
+                       mode: str = "replace") -> DataFrame:
+    """Top phrases of one inclusive interval, labelled with its start date.
+
+    With ``store_root``, the papers are those of the lasting store there, and the rows
+    are stored under the start date: ``replace`` takes the place of what is there,
+    ``ignore`` only adds phrases that are missing.
+    """
+    stop = _stop(spark, tables_dir)
+    if store_root is None:
+        return kw.keywords_for_range(_stored_papers(spark, tables_dir), stop, start, end)
+    store = pipeline.seeded_store(spark, tables_dir, root=store_root)
+    rows = materialize(kw.keywords_for_range(store.papers(spark), stop, start, end), "keywords")
+    store.write_keywords(spark, rows, mode, [dt.date.fromisoformat(start)] if mode == "replace" else ())
+    return rows
 
 
 def approx_top_ngrams_per_week(spark: SparkSession, tables_dir: str,

@@ -34,14 +34,25 @@ def import_stored_tables(spark: SparkSession, store: PaperStore, tables_dir: str
     papers = landing.read_table(spark, tables_dir, "stored_papers")
     authors = landing.read_table(spark, tables_dir, "stored_authors")
     journals = landing.read_table(spark, tables_dir, "stored_journals")
-    store.append_tables(papers, authors, journals)
     if with_keywords:
         store.write_keywords(spark, landing.read_table(spark, tables_dir, "stored_keywords"))
+    store.append_tables(papers, authors, journals)  # last: a store with papers is fully seeded
     return store
 
 
-def seeded_store(spark: SparkSession, tables_dir: str, with_keywords: bool = False) -> PaperStore:
-    return import_stored_tables(spark, new_store(spark), tables_dir, with_keywords)
+def seeded_store(spark: SparkSession, tables_dir: str, with_keywords: bool = False,
+                 root: str | None = None) -> PaperStore:
+    """The lasting store at ``root``, or a new one in a fresh folder.
+
+    A store without papers batches is first given the earlier loader's tables, a
+    lasting one with its keywords.
+    """
+    if root is None:
+        return import_stored_tables(spark, new_store(spark), tables_dir, with_keywords)
+    store = PaperStore(root).create(spark)
+    if not store.batches(spark, "papers"):
+        import_stored_tables(spark, store, tables_dir, with_keywords=True)
+    return store
 
 
 def load(spark: SparkSession, store: PaperStore, candidates: DataFrame) -> DataFrame:

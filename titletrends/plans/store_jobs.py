@@ -1,7 +1,8 @@
 """Ingestion and store jobs: load landings, dedup, write papers and keywords.
 
-Every job builds its own store in a fresh folder under the shared working
-folder, seeded with the earlier loader's tables, so runs never interfere.
+A job works on the lasting store at ``store_root``, so next week's run goes on
+where this one ended. Without it, the job builds its own store in a fresh folder
+under the shared working folder. A new store starts with the earlier loader's tables.
 """
 
 from __future__ import annotations
@@ -57,23 +58,23 @@ def _accepted_columns(df: DataFrame, with_journals: bool = True) -> DataFrame:
     return df.select(*cols)
 
 
-def ingest_core(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_core(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Load every landed aggregator hit into a store seeded with the stored papers."""
-    store = pipeline.seeded_store(spark, tables_dir)
+    store = pipeline.seeded_store(spark, tables_dir, root=store_root)
     accepted = pipeline.load(spark, store, core_candidates(spark, tables_dir))
     return _accepted_columns(accepted)
 
 
-def ingest_arxiv(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_arxiv(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Load every landed preprint feed into a store seeded with the stored papers."""
-    store = pipeline.seeded_store(spark, tables_dir)
+    store = pipeline.seeded_store(spark, tables_dir, root=store_root)
     accepted = pipeline.load(spark, store, arxiv_candidates(spark, tables_dir))
     return _accepted_columns(accepted, with_journals=False)
 
 
-def write_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def write_papers(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """The store after loading the aggregator landings: papers with child counts."""
-    store = pipeline.seeded_store(spark, tables_dir)
+    store = pipeline.seeded_store(spark, tables_dir, root=store_root)
     pipeline.load(spark, store, core_candidates(spark, tables_dir))
     return store.child_counts(spark).select("api_name", "api_id", "title", "n_authors",
                                             "n_journals")
@@ -130,9 +131,9 @@ def _all_landing_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         landing.arxiv_feeds(spark, tables_dir).select("landing_id")).distinct()
 
 
-def backfill_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+def backfill_from_landing(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Catch up from nothing: every landing in arrival order, then every week's keywords."""
-    store = pipeline.seeded_store(spark, tables_dir)
+    store = pipeline.seeded_store(spark, tables_dir, root=store_root)
     both = cand.union_sources(core_candidates(spark, tables_dir),
                               arxiv_candidates(spark, tables_dir))
     pipeline.load(spark, store, both)
@@ -142,9 +143,9 @@ def backfill_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_refresh(spark: SparkSession, tables_dir: str,
-                        landing_ids: list[int] | None = None) -> DataFrame:
+                        landing_ids: list[int] | None = None, store_root: str | None = None) -> DataFrame:
     """Load a set of landings (all by default), then recompute only the weeks they touch."""
-    store = pipeline.seeded_store(spark, tables_dir, with_keywords=True)
+    store = pipeline.seeded_store(spark, tables_dir, with_keywords=True, root=store_root)
     core = core_candidates(spark, tables_dir)
     arxiv = arxiv_candidates(spark, tables_dir)
     if landing_ids is not None:
@@ -158,12 +159,13 @@ def incremental_refresh(spark: SparkSession, tables_dir: str,
                                         cand.union_sources(core, arxiv), chosen)
 
 
-def weekly_cycle(spark: SparkSession, tables_dir: str, logical_date: str = "2023-11-08") -> DataFrame:
+def weekly_cycle(spark: SparkSession, tables_dir: str, logical_date: str = "2023-11-08",
+                 store_root: str | None = None) -> DataFrame:
     """One scheduled week: aggregator landing, then preprint landing, then keywords."""
     day = dt.date.fromisoformat(logical_date)
     monday = day - dt.timedelta(days=day.weekday())
     k = (monday - LANDING_EPOCH).days // 7
-    store = pipeline.seeded_store(spark, tables_dir)
+    store = pipeline.seeded_store(spark, tables_dir, root=store_root)
     core = core_candidates(spark, tables_dir).where(F.col("landing_id") == 10 * k + 1)
     pipeline.load(spark, store, core)
     arxiv = arxiv_candidates(spark, tables_dir).where(F.col("landing_id") == 10 * k + 2)
@@ -234,16 +236,9 @@ def orphan_children(papers: DataFrame, authors: DataFrame, journals: DataFrame)
     return a.unionByName(j)
 
 
-def delete_papers(spark: SparkSession, tables_dir: str, cutoff: str = "2023-04-01") -> DataFrame:
+def delete_papers(spark: SparkSession, tables_dir: str, cutoff: str = "2023-04-01",
+                  store_root: str | None = None) -> DataFrame:
     """Delete papers published before ``cutoff`` with their children; count what remains."""
-    papers = landing.read_table(spark, tables_dir, "stored_papers")
-    authors = landing.read_table(spark, tables_dir, "stored_authors")
-    journals = landing.read_table(spark, tables_dir, "stored_journals")
-    gone = papers.where(F.col("published_date") < F.to_date(F.lit(cutoff)))
-    kept, kept_authors, kept_journals = dedup.delete_papers(papers, authors, journals, gone)
-    key = ["api_name", "api_id"]
-    n_a = kept_authors.groupBy(*key).agg(F.count("*").alias("n_authors"))
-    n_j = kept_journals.groupBy(*key).agg(F.count("*").alias("n_journals"))
-    return kept.select(*key).join(n_a, key, "left").join(n_j, key, "left").select(
-        *key, F.coalesce("n_authors", F.lit(0)).cast("long").alias("n_authors"),
-        F.coalesce("n_journals", F.lit(0)).cast("long").alias("n_journals"))
+    store = pipeline.seeded_store(spark, tables_dir, root=store_root)
+    store.delete_papers(spark, store.papers(spark).where(F.col("published_date") < F.to_date(F.lit(cutoff))))
+    return store.child_counts(spark).select("api_name", "api_id", "n_authors", "n_journals")

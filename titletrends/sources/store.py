@@ -2,33 +2,45 @@
 
 Papers and their children are one table of typed rows under ``<root>/papers``
 (``kind`` is ``paper``, ``author`` or ``journal``), partitioned by the paper's
-week and sorted by kind inside each file. An append writes a batch's papers and all their children in
-one job, and the job commit makes it all or nothing, so a paper never lands
-without its children; nothing is grouped per paper on the way, so a paper
+week and sorted by kind inside each file. Nothing is grouped per paper on the way in, so a paper
 with a huge author list is still spread over many tasks. The flat ``paper``,
 ``author`` and ``journal`` tables are views over it. Weekly keyword rows live
-under ``<root>/keywords``; replacing a week rewrites only that week's partition.
+under ``<root>/keywords``.
+
+Each write goes to a batch folder of its own, and one row in ``<root>/batches``
+records the batch once all its files are there. Readers take recorded batches
+only, so a write is all or nothing: a paper never shows without its children, and
+a failed write leaves nothing but files that nobody reads. A batch can also take
+the place of the older rows of some weeks; this is how keywords are refreshed and
+papers deleted. Files of replaced rows stay until the store's owner removes them.
+A store has one writer at a time and any number of readers.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions.fields import week_start
-from ..session import materialize
 
 PAPER_COLUMNS = schemas.PAPER.fieldNames()
 ROW_COLUMNS = schemas.STORE_ROW.fieldNames()
 KEYWORD_COLUMNS = schemas.KEYWORD.fieldNames()
 KEY = ["api_name", "api_id"]
+TABLES = {"papers": schemas.STORE_ROW, "keywords": schemas.KEYWORD}
+BATCH = "table string, batch long, weeks array<string>, all_weeks boolean"
+
+
+def _week_label() -> Column:
+    """The week as text, empty for rows without one."""
+    return F.coalesce(F.col("week_start_date").cast("string"), F.lit(""))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -65,28 +77,72 @@ class PaperStore:
 
     root: str
 
-    @property
-    def papers_path(self) -> str:
-        return f"{self.root.rstrip('/')}/papers"
-
-    @property
-    def keywords_path(self) -> str:
-        return f"{self.root.rstrip('/')}/keywords"
+    def _path(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{name}"
 
-    # -- creation -------------------------------------------------------------
+    # -- batches --------------------------------------------------------------
     def create(self, spark: SparkSession) -> PaperStore:
-        """Create both tables if absent (idempotent)."""
-        if not _exists(spark, self.papers_path):
-            spark.createDataFrame([], schemas.STORE_ROW).write.mode("append") \
-                .partitionBy("week_start_date").parquet(self.papers_path)
-        if not _exists(spark, self.keywords_path):
-            spark.createDataFrame([], schemas.KEYWORD).write.mode("append") \
-                .partitionBy("week_start_date").parquet(self.keywords_path)
+        """Create the store if absent (idempotent); its tables start empty."""
+        if not _exists(spark, self._path("batches")):
+            spark.createDataFrame([], BATCH).write.mode("append").parquet(self._path("batches"))
         return self
 
+    def batches(self, spark: SparkSession, table: str) -> list[Row]:
+        """The complete batches of a table, oldest first: one row for each write."""
+        recorded = spark.read.schema(BATCH).parquet(self._path("batches"))
+        return sorted(recorded.where(F.col("table") == table).collect(), key=lambda b: b.batch)
+
+    def _read(self, spark: SparkSession, table: str) -> DataFrame:
+        """Rows of complete batches whose week no later batch has replaced.
+
+        All tests are on partition columns, so replaced files are never opened.
+        """
+        batches = self.batches(spark, table)
+        if not batches:
+            return spark.createDataFrame([], TABLES[table])
+        oldest, replaced = 0, {}
+        for b in batches:
+            if b.all_weeks:
+                oldest, replaced = b.batch, {}
+            replaced |= dict.fromkeys(b.weeks, b.batch)
+        live = [b.batch for b in batches if b.batch >= oldest]
+        schema = T.StructType([*TABLES[table].fields, T.StructField("batch", T.LongType())])
+        rows = spark.read.schema(schema).parquet(self._path(table)).where(F.col("batch").isin(*live))
+        if replaced:
+            # One entry for each replaced week, so the calendar bounds the map.
+            since = F.create_map(*(F.lit(x) for entry in replaced.items() for x in entry))
+            rows = rows.where(F.col("batch") >= F.coalesce(F.try_element_at(since, _week_label()), F.lit(0)))
+        return rows.select(*TABLES[table].fieldNames())
+
+    def _write(self, table: str, rows: DataFrame, weeks: Iterable[str] = (), replace: bool = False,
+               all_weeks: bool = False) -> None:
+        """Write ``rows`` as a new batch, then record it.
+
+        It replaces all older rows of ``weeks``, with ``replace`` also those of every
+        week that it has rows in, and with ``all_weeks`` the whole table.
+        """
+        spark = rows.sparkSession
+        batch = max([time.time_ns(), *(b.batch + 1 for b in self.batches(spark, table))])
+        path = f"{self._path(table)}/batch={batch}"
+        rows.write.partitionBy("week_start_date").parquet(path)
+        weeks = set(weeks)
+        if replace:
+            written = spark.read.schema(TABLES[table]).parquet(path)
+            weeks |= {r[0] for r in written.select(_week_label()).distinct().collect()}
+        self._record(spark, table, batch, sorted(weeks), all_weeks)
+
+    def _record(self, spark: SparkSession, table: str, batch: int, weeks: list[str], all_weeks: bool) -> None:
+        spark.createDataFrame([(table, batch, weeks, all_weeks)], BATCH).coalesce(1) \
+            .write.mode("append").parquet(self._path("batches"))
+
+    def reset(self, spark: SparkSession) -> None:
+        """Empty all tables."""
+        for table, schema in TABLES.items():
+            self._write(table, spark.createDataFrame([], schema), all_weeks=True)
+
     # -- papers ---------------------------------------------------------------
     def rows(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(schemas.STORE_ROW).parquet(self.papers_path)
+        return self._read(spark, "papers")
 
     def paper_rows(self, spark: SparkSession) -> DataFrame:
         """Paper rows with their landing run and week (a filter on kind prunes)."""
@@ -114,14 +170,14 @@ class PaperStore:
             *PAPER_COLUMNS, F.coalesce("n_authors", F.lit(0)).alias("n_authors"),
             F.coalesce("n_journals", F.lit(0)).alias("n_journals"))
 
-    def _append(self, rows: DataFrame) -> None:
+    def _append(self, rows: DataFrame, weeks: Iterable[str] = ()) -> None:
         # Rebalancing by week keeps each week in few tasks (so few files per week);
         # adaptive execution merges small weeks and splits a heavy week across
         # tasks, without the sampling pass a range partitioning would need.
         # Sorting by kind inside each file lets row-group statistics skip the
         # child rows when only papers are read.
-        rows.hint("rebalance", "week_start_date").sortWithinPartitions("week_start_date", "kind") \
-            .write.mode("append").partitionBy("week_start_date").parquet(self.papers_path)
+        self._write("papers", rows.hint("rebalance", "week_start_date")
+                    .sortWithinPartitions("week_start_date", "kind"), weeks)
 
     def append_papers(self, accepted: DataFrame) -> None:
         """Append accepted papers, with their nested author and journal lists, in one job.
@@ -163,38 +219,40 @@ class PaperStore:
             .cast(f.dataType).alias(f.name) for f in schemas.STORE_ROW.fields])
         self._append(paper_rows(papers).unionByName(children))
 
+    def delete_papers(self, spark: SparkSession, keys: DataFrame) -> None:
+        """Delete the papers with these keys and all their authors and journals.
+
+        Only weeks that hold such rows are rewritten. Keyword rows stay as they are.
+        """
+        rows = self.rows(spark)
+        gone = keys.select(*KEY).distinct()
+        weeks = [r[0] for r in rows.join(gone, KEY, "left_semi").select(_week_label()).distinct().collect()]
+        if weeks:
+            kept = rows.where(_week_label().isin(*weeks)).join(gone, KEY, "left_anti")
+            self._append(kept.select(*ROW_COLUMNS), weeks)
+
     # -- keywords -------------------------------------------------------------
     def keywords(self, spark: SparkSession) -> DataFrame:
-        rows = spark.read.schema(schemas.KEYWORD).parquet(self.keywords_path).select(*KEYWORD_COLUMNS)
-        values = [F.col(c).isNotNull() for c in KEYWORD_COLUMNS if c != "week_start_date"]
-        return rows.where(reduce(or_, values))  # rows without values only mark a replaced week
+        return self._read(spark, "keywords")
 
     def write_keywords(self, spark: SparkSession, rows: DataFrame, mode: str = "replace",
                        weeks: Iterable[dt.date] = ()) -> None:
         """Store keyword rows by week.
 
-        ``replace`` rewrites every week that has new rows (dynamic partition
-        overwrite: other weeks are untouched), and those of ``weeks`` even where they
-        have none, so that they lose their old rows. ``ignore`` keeps existing
-        (week, word) rows and appends only new keys, as a constraint-checked
-        insert would.
+        ``replace`` replaces every week that has new rows (other weeks are untouched),
+        and those of ``weeks`` even where they have none, so that they lose their old
+        rows. ``ignore`` keeps existing (week, word) rows and adds only new keys, as a
+        constraint-checked insert would.
         """
-        # A week holds at most a few hundred rows per phrase length, so one task
-        # (and one file) per week is bounded.
+        if mode not in ("replace", "ignore"):
+            raise ValueError(f"unknown keyword write mode {mode!r}")
         rows = rows.select(*[F.col(c).cast(schemas.KEYWORD[c].dataType) for c in KEYWORD_COLUMNS])
-        if mode == "replace":
-            # An overwrite only replaces weeks that it writes to, so each week gets a row without values.
-            marks = spark.createDataFrame([(week,) for week in weeks], "week_start_date date")
-            rows = rows.unionByName(marks, allowMissingColumns=True).repartition("week_start_date")
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-                .partitionBy("week_start_date").parquet(self.keywords_path)
-        elif mode == "ignore":
+        if mode == "ignore":
             existing = self.keywords(spark).select("week_start_date", "word")
-            fresh = rows.join(existing, ["week_start_date", "word"], "left_anti")
-            fresh = materialize(fresh, "keyword-insert").repartition("week_start_date")
-            fresh.write.mode("append").partitionBy("week_start_date").parquet(self.keywords_path)
-        else:
-            raise ValueError(f"unknown keyword write mode {mode!r}")
+            rows = rows.join(existing, ["week_start_date", "word"], "left_anti").select(*KEYWORD_COLUMNS)
+        # A week holds at most a few hundred rows per phrase length, so one task
+        # (and one file) per week is bounded.
+        self._write("keywords", rows.repartition("week_start_date"), map(str, weeks), mode == "replace")
 
     # -- SQL views --------------------------------------------------------------
     def register_views(self, spark: SparkSession) -> list[str]:
@@ -206,12 +264,6 @@ class PaperStore:
         return list(views)
 
 
-def drop_views(spark: SparkSession, names=("paper", "author", "journal", "keyword")) -> None:
-    """Drop the session views (the data folders are left alone)."""
-    for name in names:
-        spark.catalog.dropTempView(name)
-
-
 def _nulls_last(a, b):
     return (F.when(a.isNull() & b.isNull(), 0).when(a.isNull(), 1).when(b.isNull(), -1)
             .when(a < b, -1).when(a > b, 1).otherwise(0))
@@ -258,6 +310,9 @@ def create_tables(spark: SparkSession, root: str) -> PaperStore:
     return store
 
 
-def reset_tables(spark: SparkSession) -> None:
-    """Drop the four session views; the store's folders are left for their owner to remove."""
-    drop_views(spark)
+def reset_tables(spark: SparkSession, root: str) -> PaperStore:
+    """Empty the store's tables under ``root`` and register the four views anew."""
+    store = PaperStore(root).create(spark)
+    store.reset(spark)
+    store.register_views(spark)
+    return store
