@@ -8,7 +8,7 @@ import pytest
 
 from conftest import assert_same_rows, spark_rows
 from titletrends.operators import keywords as kw
-from titletrends.plans import keyword_jobs, pipeline, record_jobs, store_jobs
+from titletrends.plans import keyword_jobs, pipeline, quality_jobs, record_jobs, store_jobs
 from titletrends.sources import landing
 
 SLOW_OPERATORS = ["BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin",
@@ -46,6 +46,19 @@ def test_refresh_reads_only_touched_weeks(spark, sf001):
     assert "EqualTo(kind,paper)" in plan
 
 
+def test_english_rule_runs_on_hits_that_their_page_let_through(spark, sf001):
+    one = store_jobs.core_candidates(spark, sf001).where("landing_id = 11")
+    plan = one._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Join Inner", 1)
+    condition, below = below.split("\n", 1)
+    assert "aggregate(" in above + condition and "aggregate(" not in below
+
+
+def test_defect_checks_shuffle_no_texts(spark, sf001):
+    plan = _plan(quality_jobs.validate_core_hits(spark, sf001))
+    assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
+
+
 def test_repartitioning_changes_nothing(spark, sf001):
     papers = landing.read_table(spark, sf001, "stored_papers")
     stop = landing.stop_words(spark, sf001)

@@ -53,9 +53,11 @@ def core_candidates(hits: DataFrame, pages: DataFrame,
     (``lists`` may be word lists or the stop-word table).
     """
     recs = core_records(hits, pages)
-    kept = recs.where(declared_english()) \
-        .where(F.col("published_date").between(F.col("range_start"), F.col("range_end")))
-    return filter_english_titles(kept, lists, key=["arrival"]).select(*CANDIDATE_COLUMNS)
+    in_range = F.col("published_date").between(F.col("range_start"), F.col("range_end"))
+    # The rule sees a title only where the page's range has let it through. So it needs the
+    # page, and the optimizer can't move it below the join, where it would run on every hit.
+    kept = recs.where(declared_english()).where(in_range).withColumn("_title", F.when(in_range, F.col("title")))
+    return filter_english_titles(kept, lists, "_title", key=["arrival"]).select(*CANDIDATE_COLUMNS)
 
 
 def arxiv_records(feeds: DataFrame) -> DataFrame:

@@ -23,22 +23,25 @@ def _bad_issn(journals: str = "journals"):
 def hit_defects(hits: DataFrame, pages: DataFrame) -> DataFrame:
     """Every distinct hit with the sorted list of its defect codes (possibly empty).
 
-    Copies of a hit are folded by one aggregation on (page_id, position) that
-    also counts them; the page header is joined by its unique page_id.
+    What a hit shows by itself is worked out first, so the aggregation on
+    (page_id, position) that folds and counts copies shuffles a few numbers for
+    each hit and no texts; the page header is joined by its unique page_id.
     """
-    folded = hits.groupBy("page_id", "position").agg(
-        F.count("*").alias("_copies"), F.any_value("id").alias("id"),
-        F.any_value("title").alias("title"), F.any_value("publishedDate").alias("publishedDate"),
-        F.any_value("journals").alias("journals"), F.any_value("language").alias("language"))
+    own = {
+        "bad_issn": _bad_issn(),
+        "no_title": F.col("title").isNull() | ~F.col("title").rlike(r"\p{L}"),
+        "null_language_code": F.col("language").isNotNull() & F.col("language.code").isNull(),
+    }
+    seen = hits.select("page_id", "position", "id", parse_published_date("publishedDate").alias("_date"),
+                       *[test.alias(reason) for reason, test in own.items()])
+    folded = seen.groupBy("page_id", "position").agg(
+        F.count("*").alias("_copies"), *[F.any_value(c).alias(c) for c in ("id", "_date", *own)])
     header = pages.select("page_id", F.lit(True).alias("_has_page"), "query")
     joined = folded.join(header, "page_id", "left")
-    date = parse_published_date("publishedDate")
+    date = F.col("_date")
     lo, hi = query_range("query")
-    checks = {
+    checks = {reason: F.col(reason) for reason in own} | {
         "bad_date": date.isNull(),
-        "bad_issn": _bad_issn(),
-        "no_title": F.col("title").isNull() | ~F.col("title").rlike(r"\p{L}"),
-        "null_language_code": F.col("language").isNotNull() & F.col("language.code").isNull(),
         "orphan_page": F.col("_has_page").isNull(),
         "outside_query": F.coalesce(date.isNotNull() & F.col("_has_page").isNotNull()
                                     & ~date.between(lo, hi), F.lit(False)),
