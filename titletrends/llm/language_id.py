@@ -83,12 +83,14 @@ def _lookup(runs: np.ndarray, letters: str) -> np.ndarray:
 def training_sample(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
     """About ``per_language`` texts (text, lang) of each language, chosen by a hash of the text.
 
-    A language's share comes from its count, so no language is gathered in one task.
-    Copies of a text count once.
+    A language's share comes from its number of different texts, so no language is
+    gathered in one task and one with many copies is sampled like any other.
     """
     usable = labelled.where("text is not null and lang is not null")
-    shares = (usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES)
-              .select("lang", (F.lit(float(per_language)) / F.col("count")).alias("share")))
+    texts = usable.groupBy("lang", F.xxhash64("text").alias("text")).count()
+    shares = (texts.groupBy("lang").agg(F.sum("count").alias("rows"), F.count("*").alias("texts"))
+              .orderBy(F.desc("rows"), "lang").limit(MAX_LANGUAGES)
+              .select("lang", (F.lit(float(per_language)) / F.col("texts")).alias("share")))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return usable.join(F.broadcast(shares), "lang").where(draw < F.col("share")).select("text", "lang").distinct()
 
