@@ -45,10 +45,12 @@ TAG = "spdx license identifier"
 
 #: Families that allow use in training data without conditions on the result.
 PERMISSIVE = {"mit", "apache", "bsd", "isc", "cc0", "cc-by", "public-domain", "unlicense", "zlib"}
+FAMILIES = PERMISSIVE | {*NAMES.values(), *NOTICES.values()}
 #: Exceptions that lift a copyleft licence's condition for works that only link.
 LINKING = {"classpath-exception", "gcc-exception", "linux-syscall-note"}
 
-TAG_LINE = re.compile(r"spdx-license-identifier\s*:([^\r\n]*)", re.I)
+#: What follows a tag, up to the next tag or the end of the line.
+TAG_LINE = re.compile(r"spdx-license-identifier\s*:((?:(?!spdx-license-identifier)[^\r\n])*)", re.I)
 TOKEN = re.compile(r"[()]|[A-Za-z0-9.+:-]*[A-Za-z0-9+]")
 BINDING = {"or": 1, "and": 2, "with": 3}
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -80,7 +82,7 @@ def evaluate(expression: str) -> Terms | None:
             choose = any if operator == "or" else all
             values.append(Terms(left.families | right.families, choose((left.permissive, right.permissive))))
 
-    for token in TOKEN.findall(expression):
+    for token in (match[0] for match in TOKEN.finditer(expression)):
         word = token.lower()
         if word in BINDING:
             if operand_next:
@@ -112,6 +114,38 @@ def evaluate(expression: str) -> Terms | None:
     return values[0]
 
 
+def leading_expression(text: str) -> str:
+    """The longest valid expression that ``text`` starts with, whatever follows it; empty if there is none.
+
+    After an operator in lower case, a plain lower-case word continues the expression
+    only if it names a known family: ``MIT and this file`` is ``MIT``.
+    """
+    start = end = at = depth = 0
+    operand_next, before = True, ""
+    for match in TOKEN.finditer(text):
+        token, word = match[0], match[0].lower()
+        if before and text[at:match.start()].strip():
+            break
+        if word in BINDING or token == ")":
+            if operand_next or token == ")" and not depth:
+                break
+            depth -= token == ")"
+            operand_next = token != ")"
+        elif not operand_next:
+            break
+        elif token == "(":
+            depth += 1
+        elif before in BINDING and token.isalpha() and token.islower() and token not in FAMILIES:
+            break
+        else:
+            operand_next = False
+        start = start if before else match.start()
+        before, at = token, match.end()
+        if not operand_next and not depth:
+            end = at
+    return text[start:end]
+
+
 def _automaton() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for phrase, label in [*NAMES.items(), *NOTICES.items(), (TAG, "")]:
@@ -136,7 +170,7 @@ def _scan_text(text: str, automaton: ahocorasick.Automaton) -> tuple:
             tagged = True
     if tagged:
         for match in TAG_LINE.finditer(text):
-            terms = evaluate(match[1])
+            terms = evaluate(match[1]) or evaluate(leading_expression(match[1]))
             if terms:
                 labels |= terms.families
                 permissive = terms.permissive and permissive is not False
