@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from titletrends.llm import chat, url_rules, vector_dedup
@@ -50,6 +52,19 @@ def test_vectors_match_all_pairs(spark):
     assert vector_dedup.near_vectors(vectors.limit(0)).count() == 0
 
 
+def test_placing_vectors_takes_little_memory():
+    draw = np.random.default_rng(6)
+    for lists in (1000, 1100):
+        index = vector_dedup.Index(draw.normal(size=(lists, 64)), np.zeros((8, 64, 8)))
+        batch = pa.RecordBatch.from_pydict({"row": range(1024), "copies": [1] * 1024,
+                                            "embedding": draw.normal(size=(1024, 64)).tolist()})
+        tracemalloc.start()
+        assert sum(sum(b.column("home").to_pylist()) for b in vector_dedup._place([batch], index, 0.1)) == 1024
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 100 << 20
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     assert {(r.node, r.root) for r in components(edges).collect()} == {(i, 0) for i in range(1, 60)}

@@ -72,7 +72,8 @@ def fit(sample: np.ndarray, lists: int) -> Index:
 def _place(batches, index: Index, reach: float):
     """A row for each list that a vector belongs to (home) or searches."""
     width = index.centres.shape[1]
-    apart = np.linalg.norm(index.centres[:, None] - index.centres[None], axis=2) if len(index.centres) <= 1024 else None
+    norms = (index.centres ** 2).sum(1)
+    apart = np.sqrt(np.maximum(norms[:, None] + norms - 2 * index.centres @ index.centres.T, 0))
     for whole in batches:
         for at in range(0, whole.num_rows, 1024):
             batch = whole.slice(at, 1024)
@@ -80,9 +81,7 @@ def _place(batches, index: Index, reach: float):
             squares = (index.centres ** 2).sum(1) - 2 * vectors @ index.centres.T
             home = squares.argmin(1)
             gaps = squares - squares[np.arange(len(home)), home][:, None]
-            between = apart[home] if apart is not None else np.linalg.norm(
-                index.centres[home][:, None] - index.centres[None], axis=2)
-            query, lists = np.nonzero(gaps <= 2 * reach * between)
+            query, lists = np.nonzero(gaps <= 2 * reach * apart[home])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(lists, pa.int32()), pa.array(home[query] == lists), batch.column("row").take(pa.array(query)),
                  batch.column("copies").take(pa.array(query)), batch.column("embedding").take(pa.array(query))],
