@@ -52,6 +52,18 @@ def test_vectors_match_all_pairs(spark):
     assert vector_dedup.near_vectors(vectors.limit(0)).count() == 0
 
 
+def test_vectors_that_differ_in_one_direction_are_linked(spark):
+    draw = np.random.default_rng(7)
+    rows = np.zeros((3000, 64))
+    rows[:, :2] = draw.normal(size=(3000, 2))
+    rows[:, 2] = 0.5
+    found = vector_dedup.near_vectors(spark.createDataFrame(
+        [(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<double>"))
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    links = {r.vec_id: r.n_links for r in found.collect()}
+    assert [links[i] for i in range(3000)] == ((unit @ unit.T >= 0.95).sum(1) - 1).tolist()
+
+
 def test_placing_vectors_takes_little_memory():
     draw = np.random.default_rng(6)
     for lists in (1000, 1100):

@@ -26,8 +26,6 @@ MAX_LISTS = 4096
 SUBSPACES = 8
 CODES = 64
 BLOCK = 4096
-#: Standard deviations of a near copy's offset, seen along one direction, that a search allows for.
-REACH = 4.0
 
 
 class Index(NamedTuple):
@@ -161,7 +159,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     width = -(-size.width // SUBSPACES) * SUBSPACES
     index = fit(_unit(sample, width), min(max(size.n // LIST_SIZE, 1), MAX_LISTS, max(len(sample) // 16, 1)))
     shared = spark.sparkContext.broadcast(index)
-    reach = REACH * np.sqrt((2 - 2 * cosine) / width)
+    reach = np.sqrt(2 - 2 * cosine) + 1e-6  # the farthest that linked vectors can lie apart
     placed = materialize(map_batches(folded.select("row", "copies", "embedding"),
                                      lambda batches: _place(batches, shared.value, reach),
                                      "list int, home boolean, row long, copies long, embedding array<double>"
