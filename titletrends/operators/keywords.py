@@ -156,6 +156,24 @@ def weekly_keywords(papers: DataFrame, stop: DataFrame, k: int = TOP_K,
     return keyword_rows(grams, k)
 
 
+def keyword_papers(papers: DataFrame, stop: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The papers behind every week's top phrases, with how often each title has the phrase.
+
+    The phrases are those of :func:`weekly_keywords`; per week, length and phrase the
+    occurrences add up to its count. Titles join in at the end, so they aren't copied
+    for every phrase.
+    """
+    top = weekly_keywords(papers, stop, k).select("week_start_date", "n", "word")
+    title_hash = F.xxhash64("title").alias("title_hash")
+    rows = with_week(titled_rows(papers)).select("*", title_hash)
+    row = ["week_start_date", "api_name", "api_id", "title_hash"]
+    grams = phrase_grams(rows, stop, keep=row, key=["api_name", "api_id"], with_start=False)
+    found = (grams.withColumnRenamed("gram", "word").join(top, ["week_start_date", "n", "word"])
+             .groupBy(*row, "n", "word").agg(F.count("*").alias("occurrences")))
+    return found.join(rows.select(*row, "title"), row).select(
+        "week_start_date", F.col("n").cast("int").alias("n"), "word", "api_name", "api_id", "title", "occurrences")
+
+
 def keywords_for_range(papers: DataFrame, stop: DataFrame, start: str, end: str,
                        k: int = TOP_K, orders: Sequence[int] = ORDERS) -> DataFrame:
     """Top phrases of one inclusive date interval, labelled with its start date."""

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.fields import month_range
+from ..functions.fields import month_range, week_start
 
 KEY = ["api_name", "api_id"]
 
@@ -222,3 +222,23 @@ def preview(df: DataFrame, nrows: int = 5) -> DataFrame:
         raise ValueError("nrows must be between 1 and 20")
     order = [F.asc_nulls_first(c) for c in df.columns]
     return ranked_top(df, order, nrows, df.columns)
+
+
+def most_published_author(papers: DataFrame, authors: DataFrame) -> str | None:
+    """The name on the most dated papers, ties by name; null and NaN are no names."""
+    dated = papers.where("published_date is not null").select(*KEY)
+    named = drop_missing_names(authors).select(*KEY, "name").distinct()
+    counts = named.join(dated, KEY).groupBy("name").agg(F.count("*").alias("n"))
+    top = counts.orderBy(F.desc("n"), "name").first()
+    return top.name if top else None
+
+
+def author_trend(papers: DataFrame, authors: DataFrame, name: str | None) -> DataFrame:
+    """Papers under exactly ``name`` in every week that has stored papers, 0 included.
+
+    A name listed twice on a paper counts once.
+    """
+    theirs = authors.where(F.col("name") == F.lit(name)).select(*KEY).distinct().withColumn("theirs", F.lit(1))
+    dated = papers.where("published_date is not null").select(*KEY, week_start("published_date").alias("week_start_date"))
+    return dated.join(theirs, KEY, "left").groupBy("week_start_date").agg(F.count("theirs").alias("n_papers")).select(
+        "week_start_date", F.lit(name).cast("string").alias("name"), "n_papers")

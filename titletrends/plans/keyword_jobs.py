@@ -258,6 +258,11 @@ def keywords_for_range(spark: SparkSession, tables_dir: str, start: str = "2023-
     return rows
 
 
+def keyword_papers(spark: SparkSession, tables_dir: str, k: int = kw.TOP_K) -> DataFrame:
+    """The stored papers behind every week's top phrases."""
+    return kw.keyword_papers(_stored_papers(spark, tables_dir), _stop(spark, tables_dir), k)
+
+
 def approx_top_ngrams_per_week(spark: SparkSession, tables_dir: str,
                                k: int = kw.TOP_K, max_items: int = 20_000) -> DataFrame:
     """Approximate top phrases per week and length, from mergeable sketches."""

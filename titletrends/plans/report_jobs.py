@@ -193,6 +193,21 @@ def _week_or_latest(spark: SparkSession, tables_dir: str, week: str | None) -> d
     return rp.latest_week_value(_t(spark, tables_dir, "keyword"))
 
 
+AUTHOR_TREND_SQL = """
+WITH listed AS (
+    SELECT DISTINCT api_name, api_id, name FROM stored_authors WHERE name <> 'NaN'
+), dated AS (
+    SELECT *, CAST(date_trunc('week', published_date) AS DATE) AS week_start_date
+    FROM stored_papers WHERE published_date IS NOT NULL
+), chosen AS (
+    SELECT name FROM dated JOIN listed USING (api_name, api_id)
+    GROUP BY name ORDER BY count(*) DESC, name LIMIT 1
+)
+SELECT week_start_date, (SELECT name FROM chosen) AS name, count(l.name) AS n_papers
+FROM dated d LEFT JOIN (SELECT * FROM listed WHERE name = (SELECT name FROM chosen)) l USING (api_name, api_id)
+GROUP BY week_start_date"""
+
+
 def _month_or_default(spark: SparkSession, tables_dir: str, year: int | None,
                       month: int | None) -> tuple[int, int]:
     if year is not None and month is not None:
@@ -363,3 +378,9 @@ def publisher_counts(spark: SparkSession, tables_dir: str, year: int = 2023, mon
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored papers per week and true source."""
     return rp.source_mix(_t(spark, tables_dir, "paper"))
+
+
+def author_trend(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
+    """Weekly papers under one author's name (default: the name on the most dated papers)."""
+    papers, authors = _t(spark, tables_dir, "paper"), _t(spark, tables_dir, "author")
+    return rp.author_trend(papers, authors, name if name is not None else rp.most_published_author(papers, authors))
