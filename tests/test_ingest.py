@@ -135,9 +135,9 @@ def test_replaying_a_batch_appends_nothing(spark, sf001):
     store = pipeline.seeded_store(spark, sf001)
     cands = store_jobs.core_candidates(spark, sf001)
     first = pipeline.load(spark, store, cands).count()
-    before = store.rows(spark).count()
+    before = sum(store.row_counts(spark).values())
     again = pipeline.load(spark, store, cands).count()
-    assert first > 0 and again == 0 and store.rows(spark).count() == before
+    assert first > 0 and again == 0 and sum(store.row_counts(spark).values()) == before
 
 
 def test_papers_land_with_their_children(spark, sf001):

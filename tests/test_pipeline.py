@@ -164,9 +164,9 @@ def test_refresh_replay_changes_nothing(spark, sf001):
     cands = store_jobs.core_candidates(spark, sf001)
     ids = [r[0] for r in landing.core_pages(spark, sf001).select("landing_id").distinct().collect()]
     first = spark_rows(pipeline.incremental_refresh(spark, store, stop, cands, ids))
-    papers = store.rows(spark).count()
+    papers = sum(store.row_counts(spark).values())
     second = spark_rows(pipeline.incremental_refresh(spark, store, stop, cands, ids))
-    assert store.rows(spark).count() == papers
+    assert sum(store.row_counts(spark).values()) == papers
     assert_same_rows(second, first)
 
 
@@ -255,7 +255,7 @@ def _small_store(spark, root):
                                     ("core", "3", "Undated", None, None, None)], schemas.PAPER)
     authors = spark.createDataFrame([("core", i, n) for i, n in ("1a", "1b", "2c", "3d")], schemas.AUTHOR)
     journals = spark.createDataFrame([("core", "1", None, "J"), ("core", "2", None, "J")], schemas.JOURNAL)
-    store.append_tables(papers, authors, journals)
+    store.add_earlier_tables(papers, authors, journals)
     return store
 
 
@@ -286,24 +286,24 @@ def test_deleted_papers_leave_the_store_with_their_children(spark, tmp_path):
     assert store.authors(spark).count() == 1 and store.journals(spark).count() == 1
 
 
-def test_unfinished_batch_stays_unread_and_its_retry_is_whole(spark, sf001, tmp_path, monkeypatch):
+def test_unfinished_write_stays_unread_and_its_retry_is_whole(spark, sf001, tmp_path, monkeypatch):
     root = str(tmp_path / "store")
     store = pipeline.seeded_store(spark, sf001, root=root)
-    before = store.rows(spark).count()
+    before = sum(store.row_counts(spark).values())
 
     def stop_before_record(*args):
-        raise OSError("lost before the batch was recorded")
+        raise OSError("lost before the landings were logged")
 
     with monkeypatch.context() as broken:
-        broken.setattr(PaperStore, "_record", stop_before_record)
+        broken.setattr(PaperStore, "log_landings", stop_before_record)
         with pytest.raises(OSError):
             store_jobs.ingest_core(spark, sf001, store_root=root)
-    assert store.rows(spark).count() == before
+    assert sum(store.row_counts(spark).values()) == before
     accepted = store_jobs.ingest_core(spark, sf001, store_root=root)
     lists = accepted.select(F.sum(F.lit(1) + F.size("authors") + F.size("journals"))).first()[0]
-    assert store.rows(spark).count() == before + lists
+    assert sum(store.row_counts(spark).values()) == before + lists
     assert store_jobs.ingest_core(spark, sf001, store_root=root).count() == 0
-    assert store.rows(spark).count() == before + lists
+    assert sum(store.row_counts(spark).values()) == before + lists
 
 
 def test_keyword_jobs_write_to_the_lasting_store(spark, sf001, tmp_path):
@@ -337,3 +337,56 @@ def test_retry_after_crash_between_writes_heals(spark, sf001):
     healed = spark_rows(pipeline.incremental_refresh(spark, crashed, stop, cands, ids))
     assert_same_rows(healed, clean)
     assert_same_rows(spark_rows(crashed.keywords(spark)), spark_rows(clean_store.keywords(spark)))
+
+
+def test_new_landings_load_once_and_account_for_every_record(spark, sf001, tmp_path, monkeypatch):
+    root = str(tmp_path / "store")
+    whole = spark_rows(store_jobs.load_new_landings(spark, sf001))
+    assert all(n == filtered + key + title + taken for _, _, n, filtered, key, title, taken in whole)
+    landed = spark_rows(store_jobs.landed_records(spark, sf001).select("landing_id", "api_name", "n_records"))
+    assert_same_rows([r[:3] for r in whole], landed)
+    store = pipeline.seeded_store(spark, sf001, root=root)
+    before = store.row_counts(spark)
+
+    def stop(*args):
+        raise OSError("lost before the landings were logged")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(PaperStore, "log_landings", stop)
+        with pytest.raises(OSError):
+            store_jobs.load_new_landings(spark, sf001, store_root=root)
+    assert store.row_counts(spark) == before
+    assert_same_rows(spark_rows(store_jobs.load_new_landings(spark, sf001, store_root=root)), whole)
+    loaded = store.row_counts(spark)
+    assert loaded["paper"] == before["paper"] + sum(r[-1] for r in whole)
+    assert_same_rows(spark_rows(store_jobs.load_new_landings(spark, sf001, store_root=root)), whole)
+    assert store.row_counts(spark) == loaded
+    both = store_jobs.backfill_from_landing(spark, sf001)
+    assert_same_rows(spark_rows(store.papers(spark)), spark_rows(both))
+
+
+def test_landings_loaded_one_by_one_give_the_same_log(spark, sf001, tmp_path):
+    store = pipeline.seeded_store(spark, sf001, root=str(tmp_path / "store"))
+    records = store_jobs.landed_records(spark, sf001)
+    both = store_jobs.core_candidates(spark, sf001).unionByName(store_jobs.arxiv_candidates(spark, sf001))
+    for last in (40, 90, 1000):
+        pipeline.load_new_landings(spark, store, records.where(F.col("landing_id") < last), both)
+    assert_same_rows(spark_rows(store.landings(spark).where("landing_id > 0")),
+                     spark_rows(store_jobs.load_new_landings(spark, sf001)))
+
+
+def test_reset_removes_files_and_lets_landings_load_again(spark, sf001, tmp_path):
+    root = str(tmp_path / "store")
+    assert {r[1:] for r in spark_rows(store_jobs.reset_tables(spark, sf001, store_root=root))} == {(0, 0)}
+    first = spark_rows(store_jobs.load_new_landings(spark, sf001, store_root=root))
+    store_jobs.reset_tables(spark, sf001, store_root=root)
+    left = [p for t in ("papers", "keywords") for p in (tmp_path / "store" / t).rglob("*.parquet")]
+    assert not any(spark.read.parquet(f"file:{p}").count() for p in left) and len(left) <= 2
+    assert_same_rows(spark_rows(store_jobs.load_new_landings(spark, sf001, store_root=root)), first)
+
+
+def test_reset_counts_the_rows_of_every_table(spark, sf001):
+    expected = {t: landing.read_table(spark, sf001, f"stored_{t}s").count()
+                for t in ("paper", "author", "journal", "keyword")}
+    assert {r[0]: r[1:] for r in spark_rows(store_jobs.reset_tables(spark, sf001))} == {
+        t: (n, 0) for t, n in expected.items()}

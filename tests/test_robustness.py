@@ -49,7 +49,7 @@ def test_children_of_a_key_that_two_papers_share_are_not_multiplied(spark, tmp_p
     authors = spark.createDataFrame([("core", "1", "N"), ("core", "1", "M")], "api_name string, api_id string, name string")
     journals = spark.createDataFrame([], "api_name string, api_id string, issn string, name string")
     store = PaperStore(str(tmp_path / "store")).create(spark)
-    store.append_tables(papers, authors, journals)
+    store.add_earlier_tables(papers, authors, journals)
     assert store.authors(spark).count() == 2
 
 

@@ -2,7 +2,7 @@
 
 ``load`` accepts candidates against the store and each other (first wins, in
 arrival order), computes them only from tables it materialised first, and
-appends them; re-loading the same landings therefore appends nothing.
+adds them; re-loading the same landings therefore adds nothing.
 ``refresh`` recomputes the keyword rows of the weeks whose papers came from a
 given set of landings, read back from the store, so a retry after a crash
 between the two writes recomputes the same weeks.
@@ -36,7 +36,7 @@ def import_stored_tables(spark: SparkSession, store: PaperStore, tables_dir: str
     journals = landing.read_table(spark, tables_dir, "stored_journals")
     if with_keywords:
         store.write_keywords(spark, landing.read_table(spark, tables_dir, "stored_keywords"))
-    store.append_tables(papers, authors, journals)  # last: a store with papers is fully seeded
+    store.add_earlier_tables(papers, authors, journals)  # last: a store that logs them is fully seeded
     return store
 
 
@@ -44,26 +44,60 @@ def seeded_store(spark: SparkSession, tables_dir: str, with_keywords: bool = Fal
                  root: str | None = None) -> PaperStore:
     """The lasting store at ``root``, or a new one in a fresh folder.
 
-    A store without papers batches is first given the earlier loader's tables, a
-    lasting one with its keywords.
+    A store that logs no landing is first given the earlier loader's tables, a lasting
+    one with its keywords.
     """
     if root is None:
         return import_stored_tables(spark, new_store(spark), tables_dir, with_keywords)
     store = PaperStore(root).create(spark)
-    if not store.batches(spark, "papers"):
+    if not store.known_landings(spark):
         import_stored_tables(spark, store, tables_dir, with_keywords=True)
     return store
 
 
 def load(spark: SparkSession, store: PaperStore, candidates: DataFrame) -> DataFrame:
-    """Accept candidates against the store, append them, and return what was accepted."""
-    # Written once: the append reads it for paper, author and journal rows,
-    # and callers read it again for their results.
+    """Accept candidates against the store, add them, and return what was accepted."""
+    # Written once: the store and callers read it.
     accepted = materialize(dedup.accept(candidates, store.papers(spark)), "accepted")
-    store.append_papers(accepted)
+    runs = dict(map(tuple, accepted.select("landing_id", "api_name").distinct().collect()))
+    if runs:
+        store.add_papers(accepted, runs)
     return accepted
 
 
+COUNTS = ["n_records", "n_filtered", "n_known_key", "n_known_title", "n_accepted"]
+
+
+def load_new_landings(spark: SparkSession, store: PaperStore, records: DataFrame, candidates: DataFrame) -> None:
+    """Load the landing runs that the store doesn't log yet, and log what became of each one's records.
+
+    ``records`` has api_name, landing_id and n_records for every landed run.
+    ``candidates`` are loaded in arrival order in one pass, which accepts the same
+    papers as one run after the other. The log is written last: after a broken run, the
+    next one finds the same landings new and replaces what was left of them.
+    """
+    known = store.known_landings(spark)
+    fresh = materialize(records.where(~F.col("landing_id").isin(*known)) if known else records, "new-landings")
+    # A few runs for each week.
+    runs = dict(map(tuple, fresh.select("landing_id", "api_name").collect()))
+    if not runs:
+        return
+    stored = store.papers(spark).select(*dedup.KEY).distinct().withColumn("stored", F.lit(True))
+    candidates = materialize(candidates.where(F.col("landing_id").isin(*runs)), "new-candidates")
+    accepted = materialize(dedup.accept(candidates, store.papers(spark)), "accepted")
+    keys = accepted.select(*dedup.KEY, F.col("arrival").alias("accepted_at"))
+    judged = (candidates.select(*dedup.KEY, "landing_id", "arrival").dropDuplicates(["arrival"])
+              .join(stored, list(dedup.KEY), "left").join(keys, list(dedup.KEY), "left"))
+    is_accepted = F.coalesce(F.col("accepted_at") == F.col("arrival"), F.lit(False))
+    is_known = F.coalesce("stored", F.lit(False)) | F.coalesce(F.col("accepted_at") < F.col("arrival"), F.lit(False))
+    counts = judged.groupBy("landing_id", "api_name").agg(
+        F.count_if(is_known).alias("n_known_key"), F.count_if(~is_known & ~is_accepted).alias("n_known_title"),
+        F.count_if(is_accepted).alias("n_accepted"))
+    log = fresh.join(counts, ["landing_id", "api_name"], "left").fillna(0, COUNTS[2:]).withColumn(
+        "n_filtered", F.expr("n_records - n_known_key - n_known_title - n_accepted"))
+    store.add_papers(accepted, runs, materialize(log, "landing-log"))
+
+
 def weeks_of_landings(spark: SparkSession, store: PaperStore,
                       landing_ids: Iterable[int] | DataFrame) -> list[dt.date]:
     """Distinct weeks of stored papers that were accepted from the given landings.

@@ -19,7 +19,8 @@ from ..operators import keywords as kw
 from ..operators.normalize import author_names
 from ..operators.ranking import global_rank
 from ..sources import landing
-from ..sources.store import PAPER_COLUMNS, nest_children
+from ..session import materialize
+from ..sources.store import EARLIER, PAPER_COLUMNS, PaperStore, nest_children
 from . import pipeline
 
 LANDING_EPOCH = dt.date(2023, 9, 4)
@@ -159,6 +160,41 @@ def incremental_refresh(spark: SparkSession, tables_dir: str,
                                         cand.union_sources(core, arxiv), chosen)
 
 
+def landed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landing run and source with its number of landed records, 0 included."""
+    pages = landing.core_pages(spark, tables_dir).select("page_id", "landing_id")
+    hits = landing.core_hits(spark, tables_dir).select("page_id", "position").distinct()
+    per_page = hits.groupBy("page_id").agg(F.count("*").alias("n"))
+    core = pages.join(per_page, "page_id", "left").groupBy(F.lit("core").alias("api_name"), "landing_id").agg(
+        F.sum(F.coalesce("n", F.lit(0))).alias("n_records"))
+    feeds = landing.arxiv_feeds(spark, tables_dir)
+    entries = landing.scan_arxiv_feed(feeds).select("landing_id", F.lit(1).alias("n")).unionByName(
+        feeds.select("landing_id", F.lit(0).alias("n")))
+    return core.unionByName(entries.groupBy(F.lit("arxiv").alias("api_name"), "landing_id").agg(
+        F.sum("n").alias("n_records")))
+
+
+def load_new_landings(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load the landings that the store doesn't hold yet; returns its whole log, with what became of the records."""
+    store = pipeline.seeded_store(spark, tables_dir, root=store_root)
+    both = cand.union_sources(core_candidates(spark, tables_dir), arxiv_candidates(spark, tables_dir))
+    pipeline.load_new_landings(spark, store, landed_records(spark, tables_dir), both)
+    return store.landings(spark).where(F.col("landing_id") != EARLIER)
+
+
+def reset_tables(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Drop all rows of a store with their files, so that the next load starts afresh.
+
+    Returns each table's rows before and after. Without ``store_root``, it is done to a
+    new store with the earlier loader's tables.
+    """
+    store = PaperStore(store_root) if store_root else pipeline.seeded_store(spark, tables_dir, with_keywords=True)
+    dropped = store.reset(spark)
+    left = store.row_counts(spark)
+    return spark.createDataFrame([(t, n, left[t]) for t, n in dropped.items()],
+                                 "table_name string, n_dropped long, n_rows long")
+
+
 def weekly_cycle(spark: SparkSession, tables_dir: str, logical_date: str = "2023-11-08",
                  store_root: str | None = None) -> DataFrame:
     """One scheduled week: aggregator landing, then preprint landing, then keywords."""
@@ -179,11 +215,12 @@ def migrate_stored_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     authors = landing.read_table(spark, tables_dir, "stored_authors")
     journals = landing.read_table(spark, tables_dir, "stored_journals")
     store = pipeline.new_store(spark, "migrated")
-    store.append_tables(*migrated_tables(papers, authors, journals))
+    migrated = materialize(migrate(papers, authors, journals), "migrated-papers")
+    store.add_papers(migrated, {EARLIER: None})
     # Child rows that match no paper are not migrated; they are kept aside for review.
     orphan_children(papers, authors, journals).write.mode("append") \
         .parquet(f"{store.root.rstrip('/')}/orphan_children")
-    return migrate(papers, authors, journals).select(*PAPER_COLUMNS, "authors", "journals")
+    return migrated.select(*PAPER_COLUMNS, "authors", "journals")
 
 
 def _nan_to_null(col: str):
@@ -194,26 +231,6 @@ def _true_source():
     return F.when(F.col("api_id").rlike("[^0-9]"), F.lit("arxiv")).otherwise(F.lit("core"))
 
 
-def migrated_tables(papers: DataFrame, authors: DataFrame,
-                    journals: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three flat tables cleaned: literal NaN to null, true source names.
-
-    Children are matched to their paper by the original key and take the
-    paper's new source name; child rows without a paper are dropped.
-    """
-    key = ["api_name", "api_id"]
-    names = papers.select(*key, _true_source().alias("_source"))
-    new_papers = papers.select(_true_source().alias("api_name"), "api_id",
-                               _nan_to_null("title").alias("title"), _nan_to_null("doi").alias("doi"),
-                               "published_date", _nan_to_null("publisher").alias("publisher"))
-    new_authors = authors.join(names, key, "inner").select(
-        F.col("_source").alias("api_name"), "api_id", _nan_to_null("name").alias("name"))
-    new_journals = journals.join(names, key, "inner").select(
-        F.col("_source").alias("api_name"), "api_id", _nan_to_null("issn").alias("issn"),
-        _nan_to_null("name").alias("name"))
-    return new_papers, new_authors, new_journals
-
-
 def migrate(papers: DataFrame, authors: DataFrame, journals: DataFrame) -> DataFrame:
     """Nest children under their papers (by the original key), cleaning literal NaN."""
     authors = authors.select("api_name", "api_id", _nan_to_null("name").alias("name"))
@@ -223,7 +240,7 @@ def migrate(papers: DataFrame, authors: DataFrame, journals: DataFrame) -> DataF
     return nested.select(_true_source().alias("api_name"), "api_id", _nan_to_null("title").alias("title"),
                          _nan_to_null("doi").alias("doi"), "published_date",
                          _nan_to_null("publisher").alias("publisher"), "authors", "journals",
-                         "landing_id")
+                         "is_paper", "landing_id")
 
 
 def orphan_children(papers: DataFrame, authors: DataFrame, journals: DataFrame) -> DataFrame:

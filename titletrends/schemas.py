@@ -64,14 +64,13 @@ KEYWORD = _struct(("week_start_date", D), ("n", I), ("word", S), ("count", L),
                   ("week_percentage", T.DoubleType()))
 STOP_WORDS = _struct(("language", S), ("word", S))
 
-# The paper store: one table of typed rows (kind = paper, author or journal),
-# partitioned by the paper's week, so a paper and its children are written by
-# the same append job without ever being grouped per paper.
-STORE_ROW = _struct(
-    ("api_name", S), ("api_id", S), ("title", S), ("doi", S), ("published_date", D),
-    ("publisher", S), ("landing_id", L), ("ordinal", I), ("issn", S), ("name", S),
-    ("week_start_date", D), ("kind", S),
-)
+# The paper store's nested papers, and its log of landing runs. ``n_records`` is the sum of the
+# counts after it; a run that was loaded without an account has nulls.
+STORE_PAPER = _struct(
+    *((f.name, f.dataType) for f in PAPER), ("is_paper", B), ("authors", T.ArrayType(S)),
+    ("journals", T.ArrayType(STORED_JOURNAL)), ("landing_id", L), ("week_start_date", D))
+LANDING_LOG = _struct(("landing_id", L), ("api_name", S), ("n_records", L), ("n_filtered", L),
+                      ("n_known_key", L), ("n_known_title", L), ("n_accepted", L))
 
 LANDED = {
     "core_hits": CORE_HITS,

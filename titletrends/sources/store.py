@@ -1,46 +1,37 @@
 """The paper store: papers with their authors and journals, and weekly keywords.
 
-Papers and their children are one table of typed rows under ``<root>/papers``
-(``kind`` is ``paper``, ``author`` or ``journal``), partitioned by the paper's
-week and sorted by kind inside each file. Nothing is grouped per paper on the way in, so a paper
-with a huge author list is still spread over many tasks. The flat ``paper``,
-``author`` and ``journal`` tables are views over it. Weekly keyword rows live
-under ``<root>/keywords``.
-
-Each write goes to a batch folder of its own, and one row in ``<root>/batches``
-records the batch once all its files are there. Readers take recorded batches
-only, so a write is all or nothing: a paper never shows without its children, and
-a failed write leaves nothing but files that nobody reads. A batch can also take
-the place of the older rows of some weeks; this is how keywords are refreshed and
-papers deleted. Files of replaced rows stay until the store's owner removes them.
-A store has one writer at a time and any number of readers.
+Three plain Parquet tables under the store's folder:
+
+- ``papers``: one row for each paper with its authors and journals inside it, so a
+  paper is never seen without them; partitioned by landing run and week;
+- ``keywords``: partitioned by week;
+- ``landings``: a log of the landing runs whose papers are all stored.
+
+Writes replace whole partitions with Spark's dynamic overwrite. Readers take logged
+landings only: what a broken write leaves behind is never read, and its retry writes
+the same partitions again. A store has one writer at a time and any number of readers.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import time
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions.fields import week_start
 
 PAPER_COLUMNS = schemas.PAPER.fieldNames()
-ROW_COLUMNS = schemas.STORE_ROW.fieldNames()
 KEYWORD_COLUMNS = schemas.KEYWORD.fieldNames()
 KEY = ["api_name", "api_id"]
-TABLES = {"papers": schemas.STORE_ROW, "keywords": schemas.KEYWORD}
-BATCH = "table string, batch long, weeks array<string>, all_weeks boolean"
-
-
-def _week_label() -> Column:
-    """The week as text, empty for rows without one."""
-    return F.coalesce(F.col("week_start_date").cast("string"), F.lit(""))
+#: The landing run that stands for the earlier loader's tables.
+EARLIER = 0
+TABLES = {"papers": (schemas.STORE_PAPER, ["landing_id", "week_start_date"]),
+          "keywords": (schemas.KEYWORD, ["week_start_date"]),
+          "landings": (schemas.LANDING_LOG, [])}
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -50,27 +41,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _rows(df: DataFrame, kind: str, **cols) -> DataFrame:
-    """Project onto the store-row layout; unspecified columns are typed nulls."""
-    out = []
-    for field in schemas.STORE_ROW.fields:
-        if field.name == "kind":
-            out.append(F.lit(kind).alias("kind"))
-        elif field.name in cols:
-            out.append(cols[field.name].cast(field.dataType).alias(field.name))
-        else:
-            out.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*out)
-
-
-def paper_rows(papers: DataFrame) -> DataFrame:
-    cols = {c: F.col(c) for c in PAPER_COLUMNS}
-    if "landing_id" in papers.columns:
-        cols["landing_id"] = F.col("landing_id")
-    cols["week_start_date"] = week_start("published_date")
-    return _rows(papers, "paper", **cols)
-
-
 @dataclass(frozen=True)
 class PaperStore:
     """A store rooted at a folder on shared storage."""
@@ -80,160 +50,140 @@ class PaperStore:
     def _path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    # -- batches --------------------------------------------------------------
+    def _read(self, spark: SparkSession, table: str) -> DataFrame:
+        schema = TABLES[table][0]
+        return spark.read.schema(schema).parquet(self._path(table)).select(*schema.fieldNames())
+
+    def _write(self, rows: DataFrame, table: str, mode: str = "dynamic") -> None:
+        """Write ``rows`` in place of the partitions they fall in, or (``static``) of the whole table."""
+        rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(
+            *TABLES[table][1]).parquet(self._path(table))
+
     def create(self, spark: SparkSession) -> PaperStore:
-        """Create the store if absent (idempotent); its tables start empty."""
-        if not _exists(spark, self._path("batches")):
-            spark.createDataFrame([], BATCH).write.mode("append").parquet(self._path("batches"))
+        """Create the tables that are absent, empty (idempotent)."""
+        for table, (schema, _) in TABLES.items():
+            if not _exists(spark, self._path(table)):
+                self._write(spark.createDataFrame([], schema), table, "static")
         return self
 
-    def batches(self, spark: SparkSession, table: str) -> list[Row]:
-        """The complete batches of a table, oldest first: one row for each write."""
-        recorded = spark.read.schema(BATCH).parquet(self._path("batches"))
-        return sorted(recorded.where(F.col("table") == table).collect(), key=lambda b: b.batch)
+    def row_counts(self, spark: SparkSession) -> dict[str, int]:
+        """Rows of the tables ``paper``, ``author``, ``journal`` and ``keyword``."""
+        stored = self._stored(spark).agg(
+            F.count_if("is_paper"), F.sum(F.size("authors")), F.sum(F.size("journals"))).first()
+        return dict(zip(("paper", "author", "journal", "keyword"),
+                        (*(n or 0 for n in stored), self.keywords(spark).count())))
 
-    def _read(self, spark: SparkSession, table: str) -> DataFrame:
-        """Rows of complete batches whose week no later batch has replaced.
+    def reset(self, spark: SparkSession) -> dict[str, int]:
+        """Drop all rows with their files and leave the tables empty; returns the rows each had.
 
-        All tests are on partition columns, so replaced files are never opened.
-        """
-        batches = self.batches(spark, table)
-        if not batches:
-            return spark.createDataFrame([], TABLES[table])
-        oldest, replaced = 0, {}
-        for b in batches:
-            if b.all_weeks:
-                oldest, replaced = b.batch, {}
-            replaced |= dict.fromkeys(b.weeks, b.batch)
-        live = [b.batch for b in batches if b.batch >= oldest]
-        schema = T.StructType([*TABLES[table].fields, T.StructField("batch", T.LongType())])
-        rows = spark.read.schema(schema).parquet(self._path(table)).where(F.col("batch").isin(*live))
-        if replaced:
-            # One entry for each replaced week, so the calendar bounds the map.
-            since = F.create_map(*(F.lit(x) for entry in replaced.items() for x in entry))
-            rows = rows.where(F.col("batch") >= F.coalesce(F.try_element_at(since, _week_label()), F.lit(0)))
-        return rows.select(*TABLES[table].fieldNames())
-
-    def _write(self, table: str, rows: DataFrame, weeks: Iterable[str] = (), replace: bool = False,
-               all_weeks: bool = False) -> None:
-        """Write ``rows`` as a new batch, then record it.
-
-        It replaces all older rows of ``weeks``, with ``replace`` also those of every
-        week that it has rows in, and with ``all_weeks`` the whole table.
+        The log goes first, so that a reset that breaks off shows no paper either.
         """
-        spark = rows.sparkSession
-        batch = max([time.time_ns(), *(b.batch + 1 for b in self.batches(spark, table))])
-        path = f"{self._path(table)}/batch={batch}"
-        rows.write.partitionBy("week_start_date").parquet(path)
-        weeks = set(weeks)
-        if replace:
-            written = spark.read.schema(TABLES[table]).parquet(path)
-            weeks |= {r[0] for r in written.select(_week_label()).distinct().collect()}
-        self._record(spark, table, batch, sorted(weeks), all_weeks)
-
-    def _record(self, spark: SparkSession, table: str, batch: int, weeks: list[str], all_weeks: bool) -> None:
-        spark.createDataFrame([(table, batch, weeks, all_weeks)], BATCH).coalesce(1) \
-            .write.mode("append").parquet(self._path("batches"))
-
-    def reset(self, spark: SparkSession) -> None:
-        """Empty all tables."""
-        for table, schema in TABLES.items():
-            self._write(table, spark.createDataFrame([], schema), all_weeks=True)
+        dropped = self.create(spark).row_counts(spark)
+        for table in reversed(TABLES):
+            self._write(spark.createDataFrame([], TABLES[table][0]), table, "static")
+        return dropped
+
+    # -- landings -------------------------------------------------------------
+    def landings(self, spark: SparkSession) -> DataFrame:
+        """The log: one row for each landing run and source that is stored."""
+        return self._read(spark, "landings")
+
+    def known_landings(self, spark: SparkSession) -> set[int]:
+        """The stored landing runs: a few for each week."""
+        return {r.landing_id for r in self.landings(spark).select("landing_id").distinct().collect()}
+
+    def log_landings(self, rows: DataFrame) -> None:
+        """Add ``rows`` to the log in one file, so that all show at once."""
+        rows.select(*schemas.LANDING_LOG.fieldNames()).coalesce(1).write.mode("append").parquet(self._path("landings"))
 
     # -- papers ---------------------------------------------------------------
-    def rows(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, "papers")
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        return self._read(spark, "papers").where(F.col("landing_id").isin(*self.known_landings(spark)))
 
     def paper_rows(self, spark: SparkSession) -> DataFrame:
-        """Paper rows with their landing run and week (a filter on kind prunes)."""
-        return self.rows(spark).where(F.col("kind") == "paper") \
-            .select(*PAPER_COLUMNS, "landing_id", "week_start_date")
+        """Nested papers with their week and landing run (null for the earlier loader's)."""
+        return self._stored(spark).where("is_paper").select(
+            *PAPER_COLUMNS, "authors", "journals", F.nullif("landing_id", F.lit(EARLIER)).alias("landing_id"),
+            "week_start_date")
 
     def papers(self, spark: SparkSession) -> DataFrame:
-        """Flat paper table over the store."""
-        return self.paper_rows(spark).select(*PAPER_COLUMNS)
+        """Flat paper table."""
+        return self._stored(spark).where("is_paper").select(*PAPER_COLUMNS)
 
     def authors(self, spark: SparkSession) -> DataFrame:
-        """Flat author table: one row per author entry, nulls and repeats kept."""
-        return self.rows(spark).where(F.col("kind") == "author").select(*KEY, "name")
+        """Flat author table: one row for each entry, nulls and repeats kept."""
+        return self._stored(spark).select(*KEY, F.explode("authors").alias("name"))
 
     def journals(self, spark: SparkSession) -> DataFrame:
-        """Flat journal table: one row per journal entry."""
-        return self.rows(spark).where(F.col("kind") == "journal").select(*KEY, "issn", "name")
+        """Flat journal table: one row for each entry."""
+        return self._stored(spark).select(*KEY, F.inline("journals"))
 
     def child_counts(self, spark: SparkSession) -> DataFrame:
         """Every paper with its numbers of author and journal rows (repeats counted)."""
-        kids = self.rows(spark).where(F.col("kind") != "paper").groupBy(*KEY).agg(
-            F.sum(F.when(F.col("kind") == "author", 1).otherwise(0)).cast("long").alias("n_authors"),
-            F.sum(F.when(F.col("kind") == "journal", 1).otherwise(0)).cast("long").alias("n_journals"))
-        return self.papers(spark).join(kids, KEY, "left").select(
-            *PAPER_COLUMNS, F.coalesce("n_authors", F.lit(0)).alias("n_authors"),
-            F.coalesce("n_journals", F.lit(0)).alias("n_journals"))
-
-    def _append(self, rows: DataFrame, weeks: Iterable[str] = ()) -> None:
-        # Rebalancing by week keeps each week in few tasks (so few files per week);
-        # adaptive execution merges small weeks and splits a heavy week across
-        # tasks, without the sampling pass a range partitioning would need.
-        # Sorting by kind inside each file lets row-group statistics skip the
-        # child rows when only papers are read.
-        self._write("papers", rows.hint("rebalance", "week_start_date")
-                    .sortWithinPartitions("week_start_date", "kind"), weeks)
-
-    def append_papers(self, accepted: DataFrame) -> None:
-        """Append accepted papers, with their nested author and journal lists, in one job.
-
-        ``accepted`` carries the paper columns, ``landing_id`` and the lists
-        ``authors`` and ``journals`` (a landed record's own lists). Callers pass
-        rows computed from materialised data, so the append cannot re-derive
-        its input from the table it is writing to.
+        return self.paper_rows(spark).select(*PAPER_COLUMNS, F.size("authors").cast("long").alias("n_authors"),
+                                             F.size("journals").cast("long").alias("n_journals"))
+
+    def _replace(self, rows: DataFrame, emptied: DataFrame) -> None:
+        """Write papers in place of their partitions, and of those in ``emptied`` that they don't fill.
+
+        Spark only replaces partitions that get a row, so each emptied one gets a row
+        that is no paper and has no children. Rebalancing keeps a landing's week in few
+        files and splits a heavy one over several tasks.
         """
-        week = week_start("published_date")
-        papers = paper_rows(accepted)
-        authors = accepted.select(*KEY, week.alias("_week"),
-                                  F.posexplode("authors").alias("_pos", "_name"))
-        authors = _rows(authors, "author", api_name=F.col("api_name"), api_id=F.col("api_id"),
-                        ordinal=F.col("_pos") + 1, name=F.col("_name"),
-                        week_start_date=F.col("_week"))
-        journals = accepted.select(*KEY, week.alias("_week"),
-                                   F.posexplode("journals").alias("_pos", "_j"))
-        journals = _rows(journals, "journal", api_name=F.col("api_name"), api_id=F.col("api_id"),
-                         ordinal=F.col("_pos") + 1, issn=F.col("_j.issn"), name=F.col("_j.name"),
-                         week_start_date=F.col("_week"))
-        self._append(papers.unionByName(authors).unionByName(journals))
-
-    def append_tables(self, papers: DataFrame, authors: DataFrame, journals: DataFrame) -> None:
-        """Append flat paper, author and journal tables (an earlier loader's) in one job.
-
-        Both child tables take their paper's week through one join on the key;
-        child rows without a paper are left out.
+        marks = emptied.select("landing_id", "week_start_date").distinct()
+        marks = marks.select(*(F.col(f.name) if f.name in marks.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                               for f in schemas.STORE_PAPER)).fillna(False, ["is_paper"])
+        blank = {c: F.coalesce(c, F.array().cast(schemas.STORE_PAPER[c].dataType)) for c in ("authors", "journals")}
+        self._write(rows.select(*schemas.STORE_PAPER.fieldNames()).unionByName(marks).withColumns(blank)
+                    .hint("rebalance", "landing_id", "week_start_date"), "papers")
+
+    def add_papers(self, papers: DataFrame, runs: Mapping[int, str | None], log: DataFrame | None = None) -> None:
+        """Add nested papers (with authors, journals and landing_id) of these landing runs, then log the runs.
+
+        ``runs`` maps each run to its source. ``log`` has the new log rows; without it, runs
+        that are new are logged without an account of their records. Partitions of a new
+        run that a broken write left are replaced; those of a known one keep their papers.
         """
-        # One row for each key, so a key that two papers share doesn't multiply their children.
-        weeks = papers.groupBy(*KEY).agg(F.min(week_start("published_date")).alias("week_start_date"))
-        kids = authors.select(*KEY, F.lit("author").alias("_kind"),
-                              F.lit(None).cast("string").alias("issn"), "name") \
-            .unionByName(journals.select(*KEY, F.lit("journal").alias("_kind"), "issn", "name"))
-        placed = kids.join(weeks, KEY, "inner")
-        children = placed.select(*[
-            (F.col("_kind") if f.name == "kind" else
-             F.col(f.name) if f.name in placed.columns else F.lit(None))
-            .cast(f.dataType).alias(f.name) for f in schemas.STORE_ROW.fields])
-        self._append(paper_rows(papers).unionByName(children))
+        spark = papers.sparkSession
+        ids = set(runs)
+        known = self.known_landings(spark)
+        rows = papers.withColumn("week_start_date", week_start("published_date"))
+        if "is_paper" not in rows.columns:
+            rows = rows.withColumn("is_paper", F.lit(True))
+        rows = rows.select(*schemas.STORE_PAPER.fieldNames())
+        place = F.struct("landing_id", "week_start_date").alias("place")
+        if ids & known:
+            touched = rows.select(place).distinct()
+            older = self._read(spark, "papers").where(F.col("landing_id").isin(*(ids & known)))
+            rows = rows.unionByName(older.withColumn("place", place).join(touched, "place", "left_semi").drop("place"))
+        self._replace(rows, self._read(spark, "papers").where(F.col("landing_id").isin(*(ids - known))))
+        if ids - known:
+            self.log_landings(log or spark.createDataFrame(
+                [(i, runs[i], *[None] * 5) for i in sorted(ids - known)], schemas.LANDING_LOG))
+
+    def add_earlier_tables(self, papers: DataFrame, authors: DataFrame, journals: DataFrame) -> None:
+        """Add an earlier loader's flat tables; children without a paper are kept, too."""
+        self.add_papers(nest_children(papers, authors, journals, how="full"), {EARLIER: None})
 
     def delete_papers(self, spark: SparkSession, keys: DataFrame) -> None:
         """Delete the papers with these keys and all their authors and journals.
 
-        Only weeks that hold such rows are rewritten. Keyword rows stay as they are.
+        Only partitions that hold such rows are rewritten. Keyword rows stay as they are.
         """
-        rows = self.rows(spark)
         gone = keys.select(*KEY).distinct()
-        weeks = [r[0] for r in rows.join(gone, KEY, "left_semi").select(_week_label()).distinct().collect()]
-        if weeks:
-            kept = rows.where(_week_label().isin(*weeks)).join(gone, KEY, "left_anti")
-            self._append(kept.select(*ROW_COLUMNS), weeks)
+        place = F.struct("landing_id", "week_start_date")
+        # At most one row for each landing run and week.
+        hit = self._stored(spark).join(gone, KEY, "left_semi").select("landing_id", "week_start_date").distinct().collect()
+        if hit:
+            emptied = spark.createDataFrame(hit, "landing_id long, week_start_date date")
+            rows = self._stored(spark).where(F.col("landing_id").isin(*{r.landing_id for r in hit}))
+            kept = rows.withColumn("place", place).join(F.broadcast(emptied.select(place.alias("place"))), "place",
+                                                        "left_semi").join(gone, KEY, "left_anti")
+            self._replace(kept, emptied)
 
     # -- keywords -------------------------------------------------------------
     def keywords(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, "keywords")
+        return self._read(spark, "keywords").where("word is not null")
 
     def write_keywords(self, spark: SparkSession, rows: DataFrame, mode: str = "replace",
                        weeks: Iterable[dt.date] = ()) -> None:
@@ -248,11 +198,14 @@ class PaperStore:
             raise ValueError(f"unknown keyword write mode {mode!r}")
         rows = rows.select(*[F.col(c).cast(schemas.KEYWORD[c].dataType) for c in KEYWORD_COLUMNS])
         if mode == "ignore":
-            existing = self.keywords(spark).select("week_start_date", "word")
-            rows = rows.join(existing, ["week_start_date", "word"], "left_anti").select(*KEYWORD_COLUMNS)
+            older = self.keywords(spark).join(rows.select("week_start_date").distinct(), "week_start_date", "left_semi")
+            rows = rows.join(older, ["week_start_date", "word"], "left_anti").select(*KEYWORD_COLUMNS) \
+                .unionByName(older.select(*KEYWORD_COLUMNS))
+        # Spark only replaces partitions that get a row: an emptied week gets one without a word.
+        marks = spark.createDataFrame([(w, None, None, None, None) for w in weeks], schemas.KEYWORD)
         # A week holds at most a few hundred rows per phrase length, so one task
         # (and one file) per week is bounded.
-        self._write("keywords", rows.repartition("week_start_date"), map(str, weeks), mode == "replace")
+        self._write(rows.unionByName(marks).repartition("week_start_date"), "keywords")
 
     # -- SQL views --------------------------------------------------------------
     def register_views(self, spark: SparkSession) -> list[str]:
@@ -275,13 +228,13 @@ def _issn_then_name(left, right):
 
 
 def nest_children(papers: DataFrame, authors: DataFrame, journals: DataFrame,
-                  key=("api_name", "api_id")) -> DataFrame:
+                  key=("api_name", "api_id"), how: str = "left") -> DataFrame:
     """Papers with their author names and (issn, name) journals as sorted lists.
 
-    For results that are nested by definition; a group is one paper's children.
-    Both child tables are unioned and grouped once, then joined to the papers
-    once. Lists are sorted by code point with nulls last; a paper without
-    children gets empty arrays; child rows without a paper are dropped.
+    A group is one paper's children. Both child tables are unioned and grouped once,
+    then joined to the papers once. Lists are sorted by code point with nulls last; a
+    paper without children gets empty lists. Child rows without a paper are dropped, or
+    with ``how`` = ``full`` kept in rows where ``is_paper`` is false.
     """
     key = list(key)
     kids = authors.select(*key, F.lit(True).alias("_is_author"), F.col("name").alias("_author"),
@@ -295,12 +248,15 @@ def nest_children(papers: DataFrame, authors: DataFrame, journals: DataFrame,
         F.collect_list(F.when(~F.col("_is_author"), F.struct("issn", "name"))).alias("_j"))
     empty_a = F.array().cast("array<string>")
     empty_j = F.array().cast(f"array<{schemas.STORED_JOURNAL.simpleString()}>")
-    nested = papers.join(grouped, key, "left")
+    # Of papers that share a key, one takes the children.
+    nth = F.row_number().over(Window.partitionBy(*key).orderBy("title", "published_date"))
+    nested = papers.withColumn("is_paper", F.lit(True)).withColumn("_nth", nth).join(
+        grouped.withColumn("_nth", F.lit(1)), [*key, "_nth"], how)
     return nested.select(
-        *PAPER_COLUMNS,
+        *PAPER_COLUMNS, F.coalesce("is_paper", F.lit(False)).alias("is_paper"),
         F.coalesce(F.array_sort(F.transform("_a", lambda s: s["n"])), empty_a).alias("authors"),
         F.coalesce(F.array_sort("_j", _issn_then_name), empty_j).alias("journals"),
-        F.lit(None).cast("long").alias("landing_id"))
+        F.lit(EARLIER).cast("long").alias("landing_id"))
 
 
 def create_tables(spark: SparkSession, root: str) -> PaperStore:
@@ -312,7 +268,7 @@ def create_tables(spark: SparkSession, root: str) -> PaperStore:
 
 def reset_tables(spark: SparkSession, root: str) -> PaperStore:
     """Empty the store's tables under ``root`` and register the four views anew."""
-    store = PaperStore(root).create(spark)
+    store = PaperStore(root)
     store.reset(spark)
     store.register_views(spark)
     return store
