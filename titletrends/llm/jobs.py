@@ -12,7 +12,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titletrends.llm import language_id, licenses, near_dedup, packing, passages, pieces, quality, url_rules, vector_dedup
+from titletrends.llm import (language_id, licenses, mixing, near_dedup, packing, passages, pieces, quality, url_rules,
+                             vector_dedup)
 
 URL_RULES = """VALUES ('com', '/', 'allow'), ('example.com', '/en/', 'block'), ('www.example.com', '/en/', 'allow'),
                       ('net', '/es/', 'block'), ('net', '/fr/', 'block') AS rules(host, path, verdict)"""
@@ -85,3 +86,8 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     model = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return pieces.encode_and_verify(read(spark, tables_dir, "documents"), model)
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each document enters a mix in which sources weigh 3, 1 and 2 in turn."""
+    return mixing.mix_sources(read(spark, tables_dir, "documents"))
