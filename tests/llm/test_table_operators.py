@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from titletrends.llm import chat, url_rules, vector_dedup
-from titletrends.llm.components import components
+from titletrends.operators.components import components
 
 RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
          ("www.example.com", "/en/x", "block"), ("net", None, "block"), (None, "/", "block")]
@@ -71,7 +71,7 @@ def test_placing_vectors_takes_little_memory():
         batch = pa.RecordBatch.from_pydict({"row": range(1024), "copies": [1] * 1024,
                                             "embedding": draw.normal(size=(1024, 64)).tolist()})
         tracemalloc.start()
-        assert sum(sum(b.column("home").to_pylist()) for b in vector_dedup._place([batch], index, 0.1)) == 1024
+        assert sum(b.column("nth").to_pylist().count(0) for b in vector_dedup._place([batch], index, 0.1, 0, 16)) == 1024
         peak = tracemalloc.get_traced_memory()[1]
         tracemalloc.stop()
         assert peak < 100 << 20
@@ -109,3 +109,22 @@ def test_texts_cannot_end_their_turn(spark):
     assert found.n_turns == len(rows) and found.loss_chars == len(said) and found.loss_sha256 == digest(said)
     assert found.turns_sha256 == digest("".join(f"{role or ''}\n{text or ''}\n" for _, _, role, text in rows))
     assert chat.conversation_digests(segments.limit(0)).count() == 0
+
+
+def test_searches_of_few_lists_find_planted_neighbours(spark, monkeypatch):
+    # Vectors made up for the test: random ones, neighbours at a cosine of 0.95 to 0.97, and one dense group.
+    monkeypatch.setattr(vector_dedup, "LIST_SIZE", 32)
+    random = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    points = unit(random.normal(size=(3000, 64)))
+    side = random.normal(size=(1000, 64))
+    side = unit(side - (side * points[:1000]).sum(1)[:, None] * points[:1000])
+    cosines = random.uniform(0.9505, 0.97, (1000, 1))
+    dense = unit(points[2999] + 0.015 * random.normal(size=(1200, 64)))
+    vectors = np.vstack([points, cosines * points[:1000] + np.sqrt(1 - cosines ** 2) * side, dense])
+    expected = (vectors @ vectors.T >= 0.95).sum(1) - 1
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in vector_dedup.near_vectors(rows).collect()}
+    counted = np.array([got[i] for i in range(len(vectors))])
+    assert (counted <= expected).all()
+    assert counted[:2000].sum() >= 0.99 * expected[:2000].sum() and counted.sum() >= 0.99 * expected.sum()

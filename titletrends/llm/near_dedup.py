@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from titletrends.llm.components import components
 from titletrends.llm.tasks import map_batches
 from titletrends.llm.words import hash_words, mix, shingles, slices
+from titletrends.operators.components import components
 from titletrends.session import materialize
 
 BAND_ROWS = 5

@@ -3,8 +3,9 @@
 A coarse codebook puts each vector into an inverted list, and a code for each
 subspace keeps what the list's centre leaves over (Jegou, Douze and Schmid,
 "Product Quantization for Nearest Neighbor Search", 2011). A search looks into
-every list whose border is near the query, rules members out by distances from
-lookup tables, and computes the cosine in double precision for the rest.
+the nearest lists, and into farther ones for as long as they hold linked vectors. It rules
+members out by distances from lookup tables, and computes the cosine in double precision
+for the rest.
 """
 
 from __future__ import annotations
@@ -16,13 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from titletrends.llm.components import components
 from titletrends.llm.tasks import map_batches, package_on_executors
+from titletrends.operators.components import components
 from titletrends.session import materialize
 
 SAMPLE = 20_000
 LIST_SIZE = 256
 MAX_LISTS = 4096
+#: Lists that a search looks into first; each further round takes WIDER times as many.
+PROBES = 16
+WIDER = 4
 SUBSPACES = 8
 CODES = 64
 BLOCK = 4096
@@ -67,8 +71,11 @@ def fit(sample: np.ndarray, lists: int) -> Index:
                                     for part in np.split(rest, SUBSPACES, axis=1)]))
 
 
-def _place(batches, index: Index, reach: float):
-    """A row for each list that a vector belongs to (home) or searches."""
+def _place(batches, index: Index, reach: float, start: int, stop: int):
+    """A row for each list that a vector searches: its nearest ones from ``start`` to ``stop``, home first.
+
+    Lists that can't hold a vector within ``reach`` are left out.
+    """
     width = index.centres.shape[1]
     norms = (index.centres ** 2).sum(1)
     apart = np.sqrt(np.maximum(norms[:, None] + norms - 2 * index.centres @ index.centres.T, 0))
@@ -76,14 +83,15 @@ def _place(batches, index: Index, reach: float):
         for at in range(0, whole.num_rows, 1024):
             batch = whole.slice(at, 1024)
             vectors = _unit(batch.column("embedding").to_pylist(), width)
-            squares = (index.centres ** 2).sum(1) - 2 * vectors @ index.centres.T
+            squares = norms - 2 * vectors @ index.centres.T
             home = squares.argmin(1)
             gaps = squares - squares[np.arange(len(home)), home][:, None]
-            query, lists = np.nonzero(gaps <= 2 * reach * apart[home])
+            near = np.argsort(gaps, axis=1, kind="stable")[:, start:stop]
+            query, place = np.nonzero(np.take_along_axis(gaps <= 2 * reach * apart[home], near, 1))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(lists, pa.int32()), pa.array(home[query] == lists), batch.column("row").take(pa.array(query)),
-                 batch.column("copies").take(pa.array(query)), batch.column("embedding").take(pa.array(query))],
-                ["list", "home", "row", "copies", "embedding"])
+                [pa.array(near[query, place], pa.int32()), pa.array(place + start, pa.int32()),
+                 *(batch.column(c).take(pa.array(query)) for c in ("row", "copies", "embedding"))],
+                ["list", "nth", "row", "copies", "embedding"])
 
 
 def _search(table: pa.Table, index: Index, cosine: float) -> pa.Table:
@@ -125,7 +133,8 @@ def _search(table: pa.Table, index: Index, cosine: float) -> pa.Table:
             if (label == before).all():
                 break
     told = np.flatnonzero((n_links > 0) | (label != np.arange(len(label))))
-    return pa.table({"row": rows[told], "n_links": n_links[told], "root": rows[label[told]]})
+    return pa.table({"row": rows[told], "nth": table.column("nth").to_numpy()[told], "n_links": n_links[told],
+                     "root": rows[label[told]]})
 
 
 def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
@@ -160,24 +169,38 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     index = fit(_unit(sample, width), min(max(size.n // LIST_SIZE, 1), MAX_LISTS, max(len(sample) // 16, 1)))
     shared = spark.sparkContext.broadcast(index)
     reach = np.sqrt(2 - 2 * cosine) + 1e-6  # the farthest that linked vectors can lie apart
-    placed = materialize(map_batches(folded.select("row", "copies", "embedding"),
-                                     lambda batches: _place(batches, shared.value, reach),
-                                     "list int, home boolean, row long, copies long, embedding array<double>"
-                                     if "double" in dict(folded.dtypes)["embedding"] else
-                                     "list int, home boolean, row long, copies long, embedding array<float>"), "placed")
+    kind = folded.schema["embedding"].dataType.simpleString()
+    package_on_executors(spark)
+
+    def lists_of(vectors: DataFrame, start: int, stop: int) -> DataFrame:
+        return materialize(map_batches(vectors.select("row", "copies", "embedding"),
+                                       lambda batches: _place(batches, shared.value, reach, start, stop),
+                                       f"list int, nth int, row long, copies long, embedding {kind}"), "placed")
+
     # One row for each list, MAX_LISTS at most.
-    blocks = placed.groupBy("list").agg(F.ceil(F.sum(F.col("home").cast("int")) / BLOCK).cast("int").alias("m"),
-                                        F.ceil(F.count("*") / BLOCK).cast("int").alias("q")).where("m > 0")
-    placed = placed.join(F.broadcast(blocks), "list")
+    blocks = lambda rows, name: rows.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
     mine = lambda blocks: F.pmod(F.xxhash64("row"), F.col(blocks)).cast("int")
-    columns = ["list", "row", "copies", "embedding"]
-    asked = placed.select(*columns, F.lit(False).alias("member"), mine("q").alias("query_block"),
-                          F.explode(F.sequence(F.lit(0), F.col("m") - 1)).alias("member_block"))
-    held = placed.where("home").select(*columns, F.lit(True).alias("member"), F.explode(
-        F.sequence(F.lit(0), F.col("q") - 1)).alias("query_block"), mine("m").alias("member_block"))
-    package_on_executors(spark)
-    found = materialize(asked.union(held).groupBy("list", "query_block", "member_block").applyInArrow(
-        lambda table: _search(table, shared.value, cosine), "row long, n_links long, root long"), "links")
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    columns = ["list", "nth", "row", "copies", "embedding"]
+    found, start, stop, searching, members = None, 0, PROBES, folded, None
+    while start < len(index.centres):
+        asked = lists_of(searching, start, stop)
+        members = members or asked.where("nth = 0")
+        both = F.broadcast(blocks(members, "m").join(blocks(asked, "q"), "list"))
+        asked, held = asked.join(both, "list"), members.join(both, "list")
+        new = materialize(
+            asked.select(*columns, F.lit(False).alias("member"), mine("q").alias("query_block"), every("m").alias("member_block"))
+            .union(held.select(*columns, F.lit(True).alias("member"), every("q").alias("query_block"),
+                               mine("m").alias("member_block")))
+            .groupBy("list", "query_block", "member_block").applyInArrow(
+                lambda table: _search(table, shared.value, cosine), "row long, nth int, n_links long, root long"), "links")
+        found = new if found is None else found.union(new)
+        # Where the farthest lists still gave a link, farther ones may.
+        further = new.where((F.col("n_links") > 0) & (F.col("nth") >= start + (stop - start) * 3 // 4)).select("row").distinct()
+        if further.isEmpty():
+            break
+        searching = materialize(folded.join(further, "row", "left_semi"), "searching")
+        start, stop = stop, stop * WIDER
     counts = found.groupBy("row").agg(F.sum("n_links").alias("n_links"))
     roots = components(found.select(F.col("row").alias("a"), F.col("root").alias("b")))
     named = materialize(folded.join(counts, "row", "left")
