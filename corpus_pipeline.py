@@ -58,7 +58,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages out of every document but the first that has them; n_chars follows the text."""
-    cut = passages.remove_passages(docs, materialize(passages.repeated_passages(docs), "passages"))
+    cut = passages.remove_passages(docs, passages.repeated_passages(docs))
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
