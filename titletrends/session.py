@@ -7,6 +7,7 @@ fallback is created only when the setting is absent (single-machine runs).
 
 from __future__ import annotations
 
+import gc
 import os
 import tempfile
 import uuid
@@ -123,3 +124,13 @@ def discard(*tables: DataFrame) -> None:
         path = _written.pop(table)
         hadoop_path = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         hadoop_path.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished jobs now.
+
+    It does so once the driver has collected their plans as garbage, which on a large heap
+    can take longer than a whole run. Worth its second after a step that shuffles much.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
