@@ -390,3 +390,23 @@ def test_reset_counts_the_rows_of_every_table(spark, sf001):
                 for t in ("paper", "author", "journal", "keyword")}
     assert {r[0]: r[1:] for r in spark_rows(store_jobs.reset_tables(spark, sf001))} == {
         t: (n, 0) for t, n in expected.items()}
+
+
+def test_stream_jobs_go_on_in_the_folders_they_are_given(spark, sf001, tmp_path):
+    work = str(tmp_path / "raw")
+    first = stream_jobs.stream_land_core_hits(spark, sf001, work).count()
+    assert stream_jobs.stream_land_core_hits(spark, sf001, work).count() == first > 0
+    root, checkpoint = str(tmp_path / "store"), str(tmp_path / "checkpoint")
+    rows = spark_rows(stream_jobs.stream_incremental_refresh(spark, sf001, root, checkpoint))
+    papers = PaperStore(root).row_counts(spark)
+    assert_same_rows(spark_rows(stream_jobs.stream_incremental_refresh(spark, sf001, root, checkpoint)), rows)
+    assert rows and PaperStore(root).row_counts(spark) == papers
+
+
+def test_weekly_keywords_are_stored_in_a_new_store(spark, sf001, monkeypatch):
+    stores = []
+    new_store = pipeline.new_store
+    monkeypatch.setattr(pipeline, "new_store", lambda *args: stores.append(new_store(*args)) or stores[-1])
+    for job in (keyword_jobs.weekly_keywords, keyword_jobs.keywords_for_range):
+        assert_same_rows(spark_rows(job(spark, sf001)), spark_rows(stores[-1].keywords(spark)))
+    assert len(stores) == 2

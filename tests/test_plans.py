@@ -19,7 +19,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [keyword_jobs.weekly_keywords, keyword_jobs.union_ngram_orders,
+def _weekly_keywords(spark, tables_dir):
+    """The counting itself; the job writes its rows and reads them back."""
+    return kw.weekly_keywords(landing.read_table(spark, tables_dir, "stored_papers"), landing.stop_words(spark, tables_dir))
+
+
+@pytest.mark.parametrize("job", [_weekly_keywords, keyword_jobs.union_ngram_orders,
                                  record_jobs.filter_english_titles, record_jobs.journal_table,
                                  store_jobs.new_papers])
 def test_core_paths_stay_in_the_jvm(spark, sf001, job):
@@ -29,7 +34,7 @@ def test_core_paths_stay_in_the_jvm(spark, sf001, job):
 
 
 def test_keyword_scan_reads_two_columns_and_pushes_filters(spark, sf001):
-    plan = _plan(keyword_jobs.weekly_keywords(spark, sf001))
+    plan = _plan(_weekly_keywords(spark, sf001))
     assert "ReadSchema: struct<title:string,published_date:date>" in plan
     assert "PushedFilters: [IsNotNull(published_date), IsNotNull(title)" in plan
     assert "WindowGroupLimit" in plan

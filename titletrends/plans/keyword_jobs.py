@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..operators import keywords as kw
 from ..session import materialize
 from ..sources import landing
+from ..sources.store import PaperStore
 from . import pipeline
 
 # DuckDB building blocks shared by the keyword statements: tokenised dated
@@ -224,18 +225,23 @@ def top_ngrams_per_week(spark: SparkSession, tables_dir: str, k: int = kw.TOP_K)
                       "word", "count")
 
 
+def _store_and_papers(spark: SparkSession, tables_dir: str, store_root: str | None) -> tuple[PaperStore, DataFrame]:
+    """The lasting store and its papers; without one, a new keyword store and the earlier loader's papers."""
+    if store_root is None:
+        return pipeline.new_store(spark, "keyword-store"), _stored_papers(spark, tables_dir)
+    store = pipeline.seeded_store(spark, tables_dir, root=store_root)
+    return store, store.papers(spark)
+
+
 def weekly_keywords(spark: SparkSession, tables_dir: str, start: str | None = None,
                     store_root: str | None = None) -> DataFrame:
     """Every week's top 200 phrases of each length with counts and shares.
 
-    With ``store_root``, the papers are those of the lasting store there, and the rows
-    replace its keyword rows of the weeks computed.
+    The rows replace the store's keyword rows of the weeks computed. The store is the
+    lasting one at ``store_root``, whose papers are counted, or a new one.
     """
-    stop = _stop(spark, tables_dir)
-    if store_root is None:
-        return kw.weekly_keywords(_stored_papers(spark, tables_dir), stop, start=start)
-    store = pipeline.seeded_store(spark, tables_dir, root=store_root)
-    rows = materialize(kw.weekly_keywords(store.papers(spark), stop, start=start), "keywords")
+    store, papers = _store_and_papers(spark, tables_dir, store_root)
+    rows = materialize(kw.weekly_keywords(papers, _stop(spark, tables_dir), start=start), "keywords")
     store.write_keywords(spark, rows)
     return rows
 
@@ -245,15 +251,12 @@ def keywords_for_range(spark: SparkSession, tables_dir: str, start: str = "2023-
                        mode: str = "replace") -> DataFrame:
     """Top phrases of one inclusive interval, labelled with its start date.
 
-    With ``store_root``, the papers are those of the lasting store there, and the rows
-    are stored under the start date: ``replace`` takes the place of what is there,
-    ``ignore`` only adds phrases that are missing.
+    The rows are stored under the start date: ``replace`` takes the place of what is
+    there, ``ignore`` only adds phrases that are missing. The store is the lasting one at
+    ``store_root``, whose papers are counted, or a new one.
     """
-    stop = _stop(spark, tables_dir)
-    if store_root is None:
-        return kw.keywords_for_range(_stored_papers(spark, tables_dir), stop, start, end)
-    store = pipeline.seeded_store(spark, tables_dir, root=store_root)
-    rows = materialize(kw.keywords_for_range(store.papers(spark), stop, start, end), "keywords")
+    store, papers = _store_and_papers(spark, tables_dir, store_root)
+    rows = materialize(kw.keywords_for_range(papers, _stop(spark, tables_dir), start, end), "keywords")
     store.write_keywords(spark, rows, mode, [dt.date.fromisoformat(start)] if mode == "replace" else ())
     return rows
 
