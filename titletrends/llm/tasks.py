@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 import tempfile
 import zipfile
 from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -33,7 +35,21 @@ def map_batches(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]],
                 schema: str) -> DataFrame:
     """``rows.mapInArrow(function, schema)`` on executors that can import this package."""
     package_on_executors(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(partial(_returning_memory, function), schema)
+
+
+def _returning_memory(function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                      batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs ``function``, then gives freed memory back to the system.
+
+    Spark keeps Python workers for later tasks. An idle one would otherwise hold the memory
+    of its largest task, beside that of the stages that follow.
+    """
+    yield from function(batches)
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the C library of most Linux systems has it
+    if trim:
+        trim(0)
 
 
 def columns_of(rows: DataFrame) -> str:
