@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import bursts
 from ..operators import keywords as kw
 from ..session import materialize
 from ..sources import landing
@@ -210,6 +211,12 @@ def ngram_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.select("week_start_date", F.col("n").cast("int"), "total")
 
 
+def keyword_bursts(spark: SparkSession, tables_dir: str, cost: float = 2.0) -> DataFrame:
+    """The periods in which each phrase of stored titles was hot against its usual share."""
+    counts = kw.ngram_counts(_stored_grams(spark, tables_dir))
+    return bursts.keyword_bursts(counts, kw.ngram_totals(counts), cost)
+
+
 def keyword_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every phrase's count, its week total and its half-up share in percent."""
     counts = kw.ngram_counts(_stored_grams(spark, tables_dir))
