@@ -12,9 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.fields import decimal_key
+from ..functions.fields import decimal_key, week_start
 from ..operators import candidates as cand
-from ..operators import dedup
+from ..operators import corrections, dedup
 from ..operators import keywords as kw
 from ..operators.normalize import author_names
 from ..operators.ranking import global_rank
@@ -259,3 +259,25 @@ def delete_papers(spark: SparkSession, tables_dir: str, cutoff: str = "2023-04-0
     store = pipeline.seeded_store(spark, tables_dir, root=store_root)
     store.delete_papers(spark, store.papers(spark).where(F.col("published_date") < F.to_date(F.lit(cutoff))))
     return store.child_counts(spark).select("api_name", "api_id", "n_authors", "n_journals")
+
+
+def correct_stored_papers(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Bring stored papers up to date with their later deliveries; tell how many fields of each changed.
+
+    Keyword rows of the weeks whose titles or dates change are computed anew. They are
+    written before the papers, so a run after a broken one finds the same changes and
+    repeats both.
+    """
+    store = pipeline.seeded_store(spark, tables_dir, with_keywords=True, root=store_root)
+    values = corrections.last_values(landing.core_hits(spark, tables_dir), landing.core_pages(spark, tables_dir))
+    changed = {c: (~F.col(c).eqNullSafe(F.col("before")[c])).cast("int") for c in corrections.FIELDS}
+    papers = materialize(corrections.corrected_papers(store.papers(spark), values)
+                         .withColumn("n_changed", sum(changed.values(), F.lit(0))), "corrected")
+    moved = papers.where(changed["title"] + changed["published_date"] > 0).select(
+        F.explode(F.array(week_start("published_date"), week_start("before.published_date"))).alias("week"))
+    weeks = [r.week for r in moved.where("week is not null").distinct().collect()]  # bounded by the calendar
+    if weeks:
+        touched = papers.where(week_start("published_date").isin(*weeks)).select(*PAPER_COLUMNS)
+        store.write_keywords(spark, kw.weekly_keywords(touched, landing.stop_words(spark, tables_dir)), "replace", weeks)
+    store.correct_papers(spark, papers.where("n_changed > 0"))
+    return papers.select(*PAPER_COLUMNS, "n_changed")

@@ -181,6 +181,31 @@ class PaperStore:
                                                         "left_semi").join(gone, KEY, "left_anti")
             self._replace(kept, emptied)
 
+    def correct_papers(self, spark: SparkSession, papers: DataFrame) -> None:
+        """Give stored papers the title, doi, date and publisher that ``papers`` has for them.
+
+        ``before``, a struct of the old values, tells apart papers that share a key. Authors, journals and the landing run stay. Only partitions that such papers leave
+        or enter are rewritten, in one write.
+        """
+        fields = [c for c in PAPER_COLUMNS if c not in KEY]
+        row = [*KEY, "before"]
+        new = papers.select(*KEY, F.struct(*(F.col("before")[c].alias(c) for c in fields)).alias("before"),
+                            F.struct(*fields).alias("new")).dropDuplicates(row)
+        stored = self._stored(spark).withColumn("before", F.struct(*fields))
+        weeks = F.array("week_start_date", week_start("new.published_date"))
+        # At most one row for each landing run and week.
+        places = (stored.where("is_paper").join(new, row)
+                  .select("landing_id", F.explode(weeks).alias("week_start_date")).distinct().collect())
+        if places:
+            touched = spark.createDataFrame(places, "landing_id long, week_start_date date")
+            place = F.struct("landing_id", "week_start_date")
+            rows = stored.withColumn("place", place).join(
+                F.broadcast(touched.select(place.alias("place"))), "place", "left_semi").join(new, row, "left")
+            is_new = F.col("is_paper") & F.col("new").isNotNull()
+            pick = {c: F.when(is_new, F.col("new")[c]).otherwise(F.col(c)) for c in fields}
+            week = F.when(is_new, week_start("new.published_date")).otherwise(F.col("week_start_date"))
+            self._replace(rows.withColumns(pick | {"week_start_date": week}), touched)
+
     # -- keywords -------------------------------------------------------------
     def keywords(self, spark: SparkSession) -> DataFrame:
         return self._read(spark, "keywords").where("word is not null")
