@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: A byte that UTF-8 never uses: a prefix with it added ends the interval of that prefix.
-AFTER_ALL = "X'FF'"
+#: Bytes that UTF-8 never uses: one ends a host, a prefix with the other added ends the interval of that prefix.
+HOST_END, AFTER_ALL = "X'FE'", "X'FF'"
 
 
 def url_host(url: Column) -> Column:
@@ -28,8 +28,8 @@ def url_path(url: Column) -> Column:
 
 
 def _key(labels: Column, path: Column) -> Column:
-    """Reversed host labels and the path, as bytes that sort by prefix."""
-    return F.encode(F.concat(F.array_join(F.reverse(labels), "."), path), "UTF-8")
+    """Reversed host labels, their end and the path, as bytes that sort by prefix."""
+    return F.concat(F.encode(F.array_join(F.reverse(labels), "."), "UTF-8"), F.expr(HOST_END), F.encode(path, "UTF-8"))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", spread: int | None = None) -> DataFrame:
