@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from titletrends.llm import language_id, licenses, near_dedup, packing, passages, pieces, quality, words
+from titletrends.session import materialize
 
 SCHEMA = "doc_id long, text string, n_words string, score string, row string"
 LOWER = {i: i + 32 for i in range(65, 91)}
@@ -163,6 +164,26 @@ def test_passage_of_very_many_documents_stays_in_the_first(spark):
     assert left == {i: (" ".join(around[i]) if i else texts[0]).split() for i in range(240)}
 
 
+def test_texts_are_hashed_before_they_are_dealt_out(spark, monkeypatch):
+    """Whole texts would take several times the room on the executors' disks."""
+    plans = []
+
+    def noted(table, name):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return materialize(table, name)
+
+    monkeypatch.setattr(passages, "materialize", noted)
+    documents = spark.createDataFrame([(i, prose(50, 60)) for i in range(3)], "doc_id long, text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for large tables
+    try:
+        assert passages.repeated_passages(documents).count() == 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    steps = [line for plan in plans for line in plan.splitlines() if "Exchange" in line or "text#" in line]
+    dealt_out = [below for above, below in zip(steps, steps[1:]) if "Exchange" in above and "text#" in below]
+    assert dealt_out and all("MapInArrow" in below for below in dealt_out)
+
+
 def agreeing_words(mine: list[str], theirs: list[str]) -> int:
     """The most words in a stretch where four of five words or more agree, over all offsets."""
     best = 0
