@@ -84,8 +84,10 @@ def load_new_landings(spark: SparkSession, store: PaperStore, records: DataFrame
         return
     stored = store.papers(spark).select(*dedup.KEY).distinct().withColumn("stored", F.lit(True))
     candidates = materialize(candidates.where(F.col("landing_id").isin(*runs)), "new-candidates")
-    accepted = materialize(dedup.accept(candidates, store.papers(spark)), "accepted")
-    keys = accepted.select(*dedup.KEY, F.col("arrival").alias("accepted_at"))
+    # Keys and titles decide; authors and journals only move once, with the accepted papers.
+    won = materialize(dedup.accept(candidates.select(*dedup.KEY, "title", "arrival"), store.papers(spark)), "accepted")
+    accepted = candidates.join(won.select("arrival"), "arrival", "left_semi").dropDuplicates(["arrival"])
+    keys = won.select(*dedup.KEY, F.col("arrival").alias("accepted_at"))
     judged = (candidates.select(*dedup.KEY, "landing_id", "arrival").dropDuplicates(["arrival"])
               .join(stored, list(dedup.KEY), "left").join(keys, list(dedup.KEY), "left"))
     is_accepted = F.coalesce(F.col("accepted_at") == F.col("arrival"), F.lit(False))
