@@ -48,7 +48,7 @@ def test_refresh_reads_only_touched_weeks(spark, sf001):
     plan = _plan(df)
     filters = re.findall(r"PartitionFilters: \[([^\]]*)\]", plan)
     assert filters and all("week_start_date" in f and " IN (" in f for f in filters)
-    assert "EqualTo(kind,paper)" in plan
+    assert "EqualTo(is_paper,true)" in plan
 
 
 def test_english_rule_runs_on_hits_that_their_page_let_through(spark, sf001):
