@@ -137,6 +137,19 @@ def test_passage_whose_parts_stand_in_different_documents(spark):
     assert [(r.doc_id, r.source_id, r.first_word, r.end_word) for r in found] == [(4, 3, 50, 130)]
 
 
+def test_changed_passage_whose_phrases_stand_in_different_documents(spark):
+    """Each phrase, and each two neighbours, are in earlier documents; only the last three have the whole passage."""
+    shared = [f"shared{i}" for i in range(64)]
+    texts = [shared[max(first - 4, 0):first + length] for first in range(0, 64, 8) for length in (12, 12, 20)]
+    passage = len(texts)
+    texts += [[f"new{k}x{i}" if i % 16 == 5 * k + 2 else word for i, word in enumerate(shared)] for k in range(3)]
+    rows = [(i, " ".join([*(f"before{i}x{k}" for k in range(30)), *text, *(f"after{i}x{k}" for k in range(30))]))
+            for i, text in enumerate(texts)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id - passage, r.source_id - passage) for r in found} == {(1, 0), (2, 0), (2, 1)}
+    assert all(r.end_word - r.first_word >= 60 for r in found)
+
+
 def test_every_copy_of_a_passage_in_a_document_is_found(spark):
     shared = prose(22, 60)
     changed = shared.split()
