@@ -83,6 +83,18 @@ def test_components_of_a_long_chain(spark):
     assert components(edges.limit(0)).count() == 0
 
 
+def test_few_links_are_not_dealt_out(spark):
+    edges = spark.range(1, 60).selectExpr("id as a", "id - 1 as b")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        found = components(edges)
+    finally:
+        spark.conf.set(coalesce, before)
+    assert found.count() == 59 and len(found.inputFiles()) == 1
+
+
 def test_layouts_become_the_same_turns(spark):
     records = ['{"messages":[{"role":"user","content":"q"},{"role":"assistant","content":"r"}]}',
                '{"prompt":"q","response":"r"}', '{"completion":"r","prompt":"q"}', '{"instruction":"q","input":"","output":"r"}',
