@@ -361,3 +361,16 @@ def test_lines_that_two_documents_repeat_are_one_passage(spark):
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = [(r.doc_id, r.source_id, r.first_word, r.end_word) for r in passages.repeated_passages(documents).collect()]
     assert found == [(1, 0, 50, 50 + 9 * 120)]
+
+
+def test_words_in_use_outlast_a_full_store(monkeypatch):
+    definition = open(os.path.join(tokenizer_dir(), "word_bpe_49k.json"), encoding="utf-8").read()
+    encode = packing.Encoder(definition)
+    monkeypatch.setattr(packing, "CACHED_WORDS", 3)
+    made, split = [], encode.split
+    encode.split = lambda run: made.append(run) or split(run)
+    texts = ["often one two three", "often four, Five", "often six seven eight", "often \u00c9t\u00e9 nine's"]
+    for text in texts:
+        ids = encode.tokenizer.encode(text, add_special_tokens=False).ids
+        assert encode(text) == np.array(ids, "<u4").tobytes()
+    assert made.count("often") == 1
