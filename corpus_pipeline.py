@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from titletrends.llm import jobs, language_id, near_dedup, packing, passages, quality
-from titletrends.session import materialize
+from titletrends.session import free_shuffles, materialize
 
 #: A text that shares no letter run with any known language scores one in their number.
 MIN_LANGUAGE_SCORE = 0.3
@@ -49,7 +49,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     a doc_id stay.
     """
     groups = near_dedup.near_duplicates(docs)
-    kept = docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti")
+    kept = docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():  # then no text needs to be moved to the others with its doc_id
+        return kept
     repeats = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))).orderBy("text")
     return (kept.select(F.struct(*docs.columns).alias("row"), "doc_id", "text")
             .withColumn("place", F.row_number().over(repeats))
@@ -81,4 +84,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = jobs.read(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
+        free_shuffles(spark)
     return docs

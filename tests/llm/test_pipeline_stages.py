@@ -21,3 +21,12 @@ def test_stages_take_empty_tables(spark, sf001):
     docs = corpus_pipeline.jobs.read(spark, sf001, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, sf001).count() == 0
+
+
+def test_texts_stay_in_place_where_no_doc_id_repeats(spark, sf001):
+    docs = corpus_pipeline.jobs.read(spark, sf001, "documents").where("doc_id is not null").dropDuplicates(["doc_id"])
+    docs = corpus_pipeline.materialize(docs)
+    once = corpus_pipeline.one_of_each_group(spark, docs, sf001)
+    assert "row_number" not in once._jdf.queryExecution().toString()
+    twice = corpus_pipeline.one_of_each_group(spark, docs.union(docs), sf001)
+    assert sorted(r.doc_id for r in twice.collect()) == sorted(r.doc_id for r in once.collect())
