@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from titletrends.llm import jobs, language_id, near_dedup, packing, passages, quality
+from titletrends.llm.key_filter import split_by_keys
 from titletrends.session import free_shuffles, materialize
 
 #: A text that shares no letter run with any known language scores one in their number.
@@ -48,8 +49,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Rows that repeat a doc_id are one document; of them any one row stays. Rows without
     a doc_id stay.
     """
-    groups = near_dedup.near_duplicates(docs)
-    kept = docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    copies = materialize(near_dedup.near_duplicates(docs).where("not kept").select("doc_id").distinct(), "copies")
+    possible, others = split_by_keys(docs, copies)
+    kept = others.union(possible.join(copies, "doc_id", "left_anti").select(*docs.columns))
     repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():  # then no text needs to be moved to the others with its doc_id
         return kept

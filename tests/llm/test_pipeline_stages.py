@@ -30,3 +30,15 @@ def test_texts_stay_in_place_where_no_doc_id_repeats(spark, sf001):
     assert "row_number" not in once._jdf.queryExecution().toString()
     twice = corpus_pipeline.one_of_each_group(spark, docs.union(docs), sf001)
     assert sorted(r.doc_id for r in twice.collect()) == sorted(r.doc_id for r in once.collect())
+
+
+def test_only_texts_that_may_be_copies_are_moved(spark, sf001):
+    docs = corpus_pipeline.materialize(corpus_pipeline.jobs.read(spark, sf001, "documents").where("doc_id is not null")
+                                       .dropDuplicates(["doc_id"]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for large tables
+    try:
+        plan = corpus_pipeline.one_of_each_group(spark, docs, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    in_place, moved = plan.split("LeftAnti", 1)
+    assert "FileScan parquet" in in_place and in_place.count("SortMergeJoin") == 1 and "text#" in moved

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from titletrends.llm import language_id, licenses, near_dedup, packing, passages, pieces, quality, words
+from titletrends.llm import key_filter, language_id, licenses, near_dedup, packing, passages, pieces, quality, words
 from titletrends.session import materialize
 
 SCHEMA = "doc_id long, text string, n_words string, score string, row string"
@@ -197,6 +197,32 @@ def test_texts_are_hashed_before_they_are_dealt_out(spark, monkeypatch):
     assert dealt_out and all("MapInArrow" in below for below in dealt_out)
 
 
+def test_texts_without_passages_stay_in_place(spark):
+    documents = materialize(spark.createDataFrame([(i, f"a b c{i}") for i in range(400)] + [(None, "a b")],
+                                                  "doc_id int, text string"))
+    found = spark.createDataFrame([(i, 0, 1) for i in range(0, 400, 50)], "doc_id long, first_word int, end_word int")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for large tables
+    try:
+        left = passages.remove_passages(documents, found)
+        in_place = left._jdf.queryExecution().executedPlan().toString().split("MapInArrow")[0]
+        assert "FileScan parquet" in in_place and "SortMergeJoin" not in in_place
+        assert left.schema == documents.schema
+        assert {tuple(r) for r in left.collect()} == {
+            (None, "a b"), *((i, f"b c{i}" if i % 50 == 0 else f"a b c{i}") for i in range(400))}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_rows_are_split_by_keys_without_loss(spark):
+    rows = spark.range(20000).selectExpr("if(id % 100 = 7, null, cast(id as int)) as doc_id", "id as map", "'x' as bits")
+    keys = spark.range(0, 40000, 20).selectExpr("id as doc_id")
+    possible, others = key_filter.split_by_keys(rows, keys)
+    assert possible.schema == others.schema == rows.schema
+    assert others.where("doc_id % 20 = 0").isEmpty() and possible.count() < 4000
+    assert sorted(r.map for r in possible.union(others).collect()) == list(range(20000))
+    assert key_filter.split_by_keys(rows, keys.limit(0))[0].isEmpty()
+
+
 def agreeing_words(mine: list[str], theirs: list[str]) -> int:
     """The most words in a stretch where four of five words or more agree, over all offsets."""
     best = 0
